@@ -9,7 +9,7 @@ through floating point.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -56,34 +56,47 @@ def to_canonical_json(df_schema: T.StructType, cols: list[str] | None = None,
 PAYMENTS_TYPE = "array<struct<product_id string, bonus_payment decimal(19,5), bonus_grant decimal(19,5)>>"
 
 
-def bonus_transaction(event_value: Column) -> Column:
-    """Parse a ``bonus_transaction`` value into a struct.
+def parse_bonus_transactions(df: DataFrame, col: str = "event_value") -> DataFrame:
+    """Add the parsed fields of a ``bonus_transaction`` JSON value to ``df``.
 
     ``reason`` is NULL for a usable value, else ``malformed_json`` (not one
     complete JSON object), ``missing_order_id`` (absent, NULL or not text) or
-    ``missing_payments`` (absent or not an array).  Typed fields are NULL
-    unless the value is usable.
+    ``missing_payments`` (absent or not an array).  Typed fields (``user_id,
+    order_id, order_date, product_payments, payments, payment_sum,
+    granted_sum``) are NULL unless the value is usable.
+
+    The text is parsed to variant once, in its own projection, and every field
+    is read from that variant; Spark keeps an expensive expression that is used
+    several times in its own projection instead of inlining it per use.
     """
-    v = F.try_parse_json(event_value)
-    is_object = v.isNotNull() & F.ltrim(event_value).startswith("{")
-    order_id_type = F.schema_of_variant(F.try_variant_get(v, "$.order_id", "variant"))
-    payments_type = F.schema_of_variant(F.try_variant_get(v, "$.product_payments", "variant"))
+    text = F.col(col)
+    parsed = df.withColumn("_v", F.try_parse_json(text))
+    v = F.col("_v")
+    typed = parsed.withColumn(
+        "_order_id_type", F.schema_of_variant(F.try_variant_get(v, "$.order_id", "variant"))
+    ).withColumn(
+        "_payments", F.try_variant_get(v, "$.product_payments", "array<variant>")
+    )
+    is_object = v.isNotNull() & F.ltrim(text).startswith("{")
     reason = (
         F.when(~F.coalesce(is_object, F.lit(False)), F.lit("malformed_json"))
-        .when(F.coalesce(order_id_type, F.lit("")) != "STRING", F.lit("missing_order_id"))
-        .when(~F.coalesce(payments_type.startswith("ARRAY"), F.lit(False)), F.lit("missing_payments"))
+        .when(F.coalesce(F.col("_order_id_type"), F.lit("")) != "STRING", F.lit("missing_order_id"))
+        .when(F.col("_payments").isNull(), F.lit("missing_payments"))
     )
+    checked = typed.withColumn("reason", reason)
+    ok = F.col("reason").isNull()
 
     def field(path: str, type_: str) -> Column:
-        return F.when(reason.isNull(), F.try_variant_get(v, path, type_))
+        return F.when(ok, F.try_variant_get(v, path, type_))
 
-    return F.struct(
-        reason.alias("reason"),
+    return checked.select(
+        *df.columns,
+        "reason",
         field("$.user_id", "bigint").alias("user_id"),
         field("$.order_id", "string").alias("order_id"),
         field("$.order_date", "string").alias("order_date"),
         field("$.product_payments", PAYMENTS_TYPE).alias("product_payments"),
-        F.size(field("$.product_payments", "array<variant>")).alias("payments"),
+        F.when(ok, F.size("_payments")).alias("payments"),
         field("$.payment_sum", "decimal(38,10)").alias("payment_sum"),
         field("$.granted_sum", "decimal(38,10)").alias("granted_sum"),
     )

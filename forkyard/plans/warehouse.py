@@ -29,7 +29,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forkyard.functions.json import bonus_transaction
+from forkyard.functions.json import parse_bonus_transactions
 from forkyard.functions.keys import surrogate_key
 from forkyard.functions.money import dec, mean_half_up, to_exact, to_money
 from forkyard.functions.time import HISTORY_START, calendar_parts, ntz, second_text, to_second
@@ -120,10 +120,7 @@ class Warehouse:
         """``bonus_transaction`` outbox rows parsed once: ``event_id, event_ts, event_value,
         reason`` (NULL when usable) and the typed fields."""
         e = self.feeds.bonus_events.where(F.col("event_type") == "bonus_transaction")
-        return e.select(
-            F.col("id").alias("event_id"), "event_ts", "event_value",
-            bonus_transaction(F.col("event_value")).alias("p"),
-        ).select("event_id", "event_ts", "event_value", "p.*")
+        return parse_bonus_transactions(e.select(F.col("id").alias("event_id"), "event_ts", "event_value"))
 
     @cached_property
     def usable_transactions(self) -> DataFrame:

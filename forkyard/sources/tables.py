@@ -64,10 +64,13 @@ _LOG_SCHEMA = T.StructType(
 class VersionedTable:
     """A parquet table committed as numbered versions plus an append-only log."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, new: bool = False):
+        """``new=True`` declares a folder this run just created, so nothing is looked up."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self._known = new
+        self._latest: int | None = None
 
     def _data(self, version: int) -> str:
         return f"{self.root}/data/version={version:08d}"
@@ -76,11 +79,15 @@ class VersionedTable:
         return f"{self.root}/log"
 
     def latest_version(self) -> int | None:
+        if self._known:
+            return self._latest
         try:
             row = self.spark.read.schema(_LOG_SCHEMA).parquet(self._log()).agg(F.max("version")).first()
         except Exception:
             return None
-        return None if row is None or row[0] is None else int(row[0])
+        self._known = True
+        self._latest = None if row is None or row[0] is None else int(row[0])
+        return self._latest
 
     def read(self, version: int | None = None) -> DataFrame:
         """A committed version (the latest by default); empty if none exists."""
@@ -102,5 +109,7 @@ class VersionedTable:
         rows = int(written.get["rows"])
         entry = self.spark.createDataFrame([(version, rows, note)], _LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self._log())
+        if self._known:
+            self._latest = version if self._latest is None else max(self._latest, version)
         return rows
 
