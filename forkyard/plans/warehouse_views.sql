@@ -6,14 +6,17 @@ lo AS (
     SELECT _id, date, final_status, "user".id AS user_id, restaurant.id AS restaurant_id,
            order_items, cost, update_ts, date_trunc('second', date) AS order_ts
     FROM (
-        SELECT *, row_number() OVER (PARTITION BY _id ORDER BY update_ts DESC) AS rn
+        SELECT *, row_number() OVER (
+            PARTITION BY _id
+            ORDER BY update_ts DESC, date DESC NULLS LAST, final_status DESC NULLS LAST,
+                     "user".id DESC NULLS LAST, restaurant.id DESC NULLS LAST, cost DESC NULLS LAST) AS rn
         FROM order_docs
     ) WHERE rn = 1
 ),
 du AS (
     SELECT sha256(_id) AS user_key, _id AS user_id, name AS user_name, login AS user_login
     FROM (
-        SELECT *, row_number() OVER (PARTITION BY _id ORDER BY update_ts DESC) AS rn
+        SELECT *, row_number() OVER (PARTITION BY _id ORDER BY update_ts DESC, name DESC, login DESC) AS rn
         FROM user_docs WHERE name IS NOT NULL AND login IS NOT NULL
     ) WHERE rn = 1
 ),
@@ -96,7 +99,8 @@ p_start AS (
     ) WHERE k = 1 OR prev_name IS DISTINCT FROM product_name OR prev_price IS DISTINCT FROM product_price
 ),
 pv AS (
-    SELECT sha256(restaurant_id || chr(31) || product_id || chr(31) || CAST(row_number() OVER w AS VARCHAR))
+    SELECT sha256(coalesce(restaurant_id, '') || chr(31) || product_id || chr(31)
+                  || CAST(row_number() OVER w AS VARCHAR))
                AS product_key,
            restaurant_id, product_id, product_name, product_price,
            CASE WHEN row_number() OVER w = 1 THEN TIMESTAMP '2022-01-01 00:00:00' ELSE update_ts END AS active_from,
@@ -113,7 +117,11 @@ dord AS (
 ),
 fd AS (
     SELECT * EXCLUDE (rn) FROM (
-        SELECT *, row_number() OVER (PARTITION BY delivery_id ORDER BY fetched_at) AS rn FROM delivery_api
+        SELECT *, row_number() OVER (
+            PARTITION BY delivery_id
+            ORDER BY fetched_at, order_id NULLS FIRST, order_ts NULLS FIRST, courier_id NULLS FIRST,
+                     delivery_ts NULLS FIRST, rate NULLS FIRST, tip_sum NULLS FIRST) AS rn
+        FROM delivery_api
     ) WHERE rn = 1
 ),
 ddel AS (
