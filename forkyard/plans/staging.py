@@ -21,7 +21,7 @@ from forkyard.functions.json import MICRO_TEXT, to_canonical_json
 from forkyard.functions.time import HISTORY_START
 from forkyard.operators.incremental import CURSOR_SCHEMA, advance, after_id, after_timestamp
 from forkyard.operators.latest import latest_per_key
-from forkyard.operators.merge import upsert
+from forkyard.operators.merge import insert_missing, upsert
 from forkyard.operators.quality import enforce
 from forkyard.schemas import ENVELOPE, ORDER_DOCS
 from forkyard.sources.feeds import read_feed
@@ -142,6 +142,15 @@ def stg_bonus_users(spark: SparkSession, folder: str) -> DataFrame:
     return latest_per_key(u, ["id"], ["order_user_id"])
 
 
+def merge_insert_missing(spark: SparkSession, folder: str) -> DataFrame:
+    """Deliveries inserted in fetch order into a table keyed on delivery id: the first write wins."""
+    d = read_feed(spark, folder, "delivery_api").select(
+        "delivery_id", "order_id", "order_ts", "courier_id", "delivery_ts", "rate", "tip_sum", "fetched_at"
+    )
+    empty = d.limit(0)
+    return insert_missing(empty, d, ["delivery_id"], ["fetched_at"])
+
+
 def rank_rules() -> dict:
     return {
         "bonus_percent_negative": F.col("bonus_percent") < 0,
