@@ -52,8 +52,13 @@ def to_canonical_json(df_schema: T.StructType, cols: list[str] | None = None,
     )
 
 
-# Typed view of a loyalty transaction, read from the variant form of its JSON.
-PAYMENTS_TYPE = "array<struct<product_id string, bonus_payment decimal(19,5), bonus_grant decimal(19,5)>>"
+# Typed view of a usable loyalty transaction.  Numbers are read straight from
+# the JSON text into decimals.
+PAYLOAD_SCHEMA = (
+    "user_id bigint, order_id string, order_date string, "
+    "product_payments array<struct<product_id string, bonus_payment decimal(19,5), bonus_grant decimal(19,5)>>, "
+    "payment_sum decimal(38,10), granted_sum decimal(38,10)"
+)
 
 
 def parse_bonus_transactions(df: DataFrame, col: str = "event_value") -> DataFrame:
@@ -65,9 +70,10 @@ def parse_bonus_transactions(df: DataFrame, col: str = "event_value") -> DataFra
     order_id, order_date, product_payments, payments, payment_sum,
     granted_sum``) are NULL unless the value is usable.
 
-    The text is parsed to variant once, in its own projection, and every field
-    is read from that variant; Spark keeps an expensive expression that is used
-    several times in its own projection instead of inlining it per use.
+    Validity is judged on the variant form of the text (parsed once, in its
+    own projection, so Spark does not inline it per use); the typed fields
+    come from ``from_json`` with a declared schema, which streams the text
+    straight into decimals.
     """
     text = F.col(col)
     parsed = df.withColumn("_v", F.try_parse_json(text))
@@ -83,20 +89,20 @@ def parse_bonus_transactions(df: DataFrame, col: str = "event_value") -> DataFra
         .when(F.coalesce(F.col("_order_id_type"), F.lit("")) != "STRING", F.lit("missing_order_id"))
         .when(F.col("_payments").isNull(), F.lit("missing_payments"))
     )
-    checked = typed.withColumn("reason", reason)
+    checked = typed.withColumn("reason", reason).withColumn("_p", F.from_json(text, PAYLOAD_SCHEMA))
     ok = F.col("reason").isNull()
 
-    def field(path: str, type_: str) -> Column:
-        return F.when(ok, F.try_variant_get(v, path, type_))
+    def field(name: str) -> Column:
+        return F.when(ok, F.col(f"_p.{name}"))
 
     return checked.select(
         *df.columns,
         "reason",
-        field("$.user_id", "bigint").alias("user_id"),
-        field("$.order_id", "string").alias("order_id"),
-        field("$.order_date", "string").alias("order_date"),
-        field("$.product_payments", PAYMENTS_TYPE).alias("product_payments"),
+        field("user_id").alias("user_id"),
+        field("order_id").alias("order_id"),
+        field("order_date").alias("order_date"),
+        field("product_payments").alias("product_payments"),
         F.when(ok, F.size("_payments")).alias("payments"),
-        field("$.payment_sum", "decimal(38,10)").alias("payment_sum"),
-        field("$.granted_sum", "decimal(38,10)").alias("granted_sum"),
+        field("payment_sum").alias("payment_sum"),
+        field("granted_sum").alias("granted_sum"),
     )

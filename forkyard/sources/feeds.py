@@ -18,9 +18,23 @@ def feed_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer input splits than the cluster has cores.
+
+    Exports often arrive as one large file with a single row group, which
+    Spark reads in one task; the parsing and exploding that follow would then
+    run on one core.  A round-robin repartition fixes that.  Inputs with
+    enough splits (any large table) are returned unchanged, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One feed of ``folder`` with its declared schema."""
-    return spark.read.schema(FEEDS[name]).parquet(feed_path(folder, name))
+    return spread(spark.read.schema(FEEDS[name]).parquet(feed_path(folder, name)))
 
 
 @dataclass
