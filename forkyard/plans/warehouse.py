@@ -91,6 +91,52 @@ def tier_floor(percent: Column, tiers=COURIER_TIERS) -> Column:
     return expr
 
 
+def settlement(lines: DataFrame, fee_rate: Decimal = PROCESSING_FEE) -> DataFrame:
+    """The daily restaurant settlement from sales lines joined to their orders.
+
+    ``lines`` needs ``order_key, restaurant_id, restaurant_name, order_ts,
+    order_status, total_sum, bonus_payment, bonus_grant``; only CLOSED orders
+    count.  Amounts are summed per order, then per restaurant and day, and
+    rounded half up once.  The name is that of the day's latest order.
+    """
+    fee = dec(fee_rate, 4, 2)
+    closed = lines.where(F.col("order_status") == "CLOSED")
+    per_order = closed.groupBy("order_key").agg(
+        F.max("restaurant_id").alias("restaurant_id"),
+        F.max("restaurant_name").alias("restaurant_name"),
+        F.max("order_ts").alias("order_ts"),
+        F.sum("total_sum").alias("total"),
+        F.sum("bonus_payment").alias("bonus_payment"),
+        F.sum("bonus_grant").alias("bonus_grant"),
+        F.sum(fee * F.col("total_sum")).alias("fee"),
+        F.sum(F.col("total_sum") - fee * F.col("total_sum") - F.col("bonus_payment")).alias("reward"),
+    )
+    per_day = per_order.groupBy("restaurant_id", F.to_date("order_ts").alias("settlement_date")).agg(
+        F.max_by("restaurant_name", F.struct("order_ts", "order_key")).alias("restaurant_name"),
+        F.count(F.lit(1)).alias("orders_count"),
+        F.sum("total").alias("total"),
+        F.sum("bonus_payment").alias("bonus_payment"),
+        F.sum("bonus_grant").alias("bonus_grant"),
+        F.sum("fee").alias("fee"),
+        F.sum("reward").alias("reward"),
+    )
+    return per_day.select(
+        "restaurant_id", "restaurant_name", "settlement_date",
+        F.col("orders_count").cast("int").alias("orders_count"),
+        to_money(F.col("total")).alias("orders_total_sum"),
+        to_money(F.col("bonus_payment")).alias("orders_bonus_payment_sum"),
+        to_money(F.col("bonus_grant")).alias("orders_bonus_granted_sum"),
+        to_money(F.col("fee")).alias("order_processing_fee"),
+        to_money(F.col("reward")).alias("restaurant_reward_sum"),
+    )
+
+
+def sales_with_orders(facts: DataFrame, orders: DataFrame) -> DataFrame:
+    """Stored sales fact rows with the status, time and restaurant name of their order."""
+    o = orders.select(F.col("order_key").alias("o_key"), "order_status", "order_ts", "restaurant_name")
+    return facts.join(o, facts["order_key"] == o["o_key"], "inner").drop("o_key")
+
+
 class Warehouse:
     """Detail tables and marts derived from one set of feeds."""
 
@@ -392,36 +438,7 @@ class Warehouse:
 
     @cached_property
     def settlement_report(self) -> DataFrame:
-        fee = dec(self.fee_rate, 4, 2)
-        lines = self.sales_lines.where(F.col("order_status") == "CLOSED")
-        per_order = lines.groupBy("order_key").agg(
-            F.max("restaurant_id").alias("restaurant_id"),
-            F.max("restaurant_name").alias("restaurant_name"),
-            F.max("order_ts").alias("order_ts"),
-            F.sum("total_sum").alias("total"),
-            F.sum("bonus_payment").alias("bonus_payment"),
-            F.sum("bonus_grant").alias("bonus_grant"),
-            F.sum(fee * F.col("total_sum")).alias("fee"),
-            F.sum(F.col("total_sum") - fee * F.col("total_sum") - F.col("bonus_payment")).alias("reward"),
-        )
-        per_day = per_order.groupBy("restaurant_id", F.to_date("order_ts").alias("settlement_date")).agg(
-            F.max_by("restaurant_name", F.struct("order_ts", "order_key")).alias("restaurant_name"),
-            F.count(F.lit(1)).alias("orders_count"),
-            F.sum("total").alias("total"),
-            F.sum("bonus_payment").alias("bonus_payment"),
-            F.sum("bonus_grant").alias("bonus_grant"),
-            F.sum("fee").alias("fee"),
-            F.sum("reward").alias("reward"),
-        )
-        return per_day.select(
-            "restaurant_id", "restaurant_name", "settlement_date",
-            F.col("orders_count").cast("int").alias("orders_count"),
-            to_money(F.col("total")).alias("orders_total_sum"),
-            to_money(F.col("bonus_payment")).alias("orders_bonus_payment_sum"),
-            to_money(F.col("bonus_grant")).alias("orders_bonus_granted_sum"),
-            to_money(F.col("fee")).alias("order_processing_fee"),
-            to_money(F.col("reward")).alias("restaurant_reward_sum"),
-        )
+        return settlement(self.sales_lines, self.fee_rate)
 
     @cached_property
     def ledger_rows(self) -> DataFrame:
