@@ -140,3 +140,15 @@ def scd1_classify(target: DataFrame, batch: DataFrame, keys: Sequence[str], trac
         F.when(F.col("_in_b").isNull(), F.col(f"_t_{c}")).otherwise(F.col(f"_b_{c}")).alias(c) for c in tracked
     ]
     return j.select(*keys, *vals, action.alias("action"))
+
+
+def apply_snapshot(hist: DataFrame, snapshot: DataFrame, keys: Sequence[str], values: Sequence[str],
+                   effective: Column) -> tuple[DataFrame, DataFrame]:
+    """Merge a full snapshot (no times of its own) into a Type 2 history as of ``effective``.
+
+    The effective time is an argument, never the clock, so a rerun with the
+    same snapshot and time gives the same history.  Keys absent from the
+    snapshot keep their versions.
+    """
+    timed = snapshot.select(*keys, *values).withColumn("_effective", effective.cast("timestamp_ntz"))
+    return scd2_merge(hist, timed, keys, "_effective", values)

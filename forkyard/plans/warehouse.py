@@ -38,6 +38,7 @@ from forkyard.operators.latest import first_per_key, latest_per_key
 from forkyard.operators.scd import change_points, versions
 from forkyard.schemas import RATE
 from forkyard.sources.feeds import Feeds
+from forkyard.sources.tables import ensure_checkpoint_dir
 
 FINISHED = ("CLOSED", "CANCELLED")
 
@@ -137,12 +138,21 @@ def sales_with_orders(facts: DataFrame, orders: DataFrame) -> DataFrame:
     return facts.join(o, facts["order_key"] == o["o_key"], "inner").drop("o_key")
 
 
+# Tables that several later tables read.  They are checkpointed when first used,
+# so a mart query computes each of them once instead of once per branch.
+SHARED = ("latest_orders", "dim_orders", "sales_lines", "ledger_rows")
+
+
 class Warehouse:
     """Detail tables and marts derived from one set of feeds."""
 
     def __init__(self, feeds: Feeds, fee_rate: Decimal = PROCESSING_FEE, tip_share: Decimal = TIP_SHARE,
-                 tiers=COURIER_TIERS, history_start=HISTORY_START):
+                 tiers=COURIER_TIERS, history_start=HISTORY_START, materialize: tuple[str, ...] = SHARED):
+        """``materialize`` names tables to checkpoint (write once to the shared checkpoint
+        folder and read back) the first time they are used, when several later
+        tables read them."""
         self.feeds = feeds
+        self.materialize = materialize
         self.fee_rate = fee_rate
         self.tip_share = tip_share
         self.tiers = tiers
@@ -150,6 +160,12 @@ class Warehouse:
 
     # ------------------------------------------------------------------ sources
 
+    def _maybe_materialize(self, name: str, df: DataFrame) -> DataFrame:
+        if name in self.materialize:
+            ensure_checkpoint_dir(df.sparkSession)
+            return df.checkpoint(eager=True)
+        return df
+
     @cached_property
     def latest_orders(self) -> DataFrame:
         """Latest version of each order: ``_id, date, order_ts, final_status, user_id,
@@ -159,18 +175,25 @@ class Warehouse:
             F.col("user.id").alias("user_id"), F.col("restaurant.id").alias("restaurant_id"),
             "order_items", "cost", "update_ts",
         )
-        return latest_per_key(o, ["_id"], ["update_ts"]).withColumn("order_ts", to_second("date"))
+        latest = latest_per_key(o, ["_id"], ["update_ts"]).withColumn("order_ts", to_second("date"))
+        return self._maybe_materialize("latest_orders", latest)
 
     @cached_property
     def bonus_transactions(self) -> DataFrame:
         """``bonus_transaction`` outbox rows parsed once: ``event_id, event_ts, event_value,
         reason`` (NULL when usable) and the typed fields."""
         e = self.feeds.bonus_events.where(F.col("event_type") == "bonus_transaction")
-        return parse_bonus_transactions(e.select(F.col("id").alias("event_id"), "event_ts", "event_value"))
+        # As staged: one row per outbox id.  The aggregation also keeps predicates on
+        # parsed fields (inferred by joins and explodes) above it, so the parsing
+        # runs on the shuffled partitions rather than in the scan task.
+        staged = latest_per_key(e.select(F.col("id").alias("event_id"), "event_ts", "event_value"),
+                                ["event_id"], ["event_ts"])
+        return parse_bonus_transactions(staged)
 
     @cached_property
     def usable_transactions(self) -> DataFrame:
-        return self.bonus_transactions.where(F.col("reason").isNull())
+        """Loyalty transactions for matching; unusable ones carry NULL typed fields and match nothing."""
+        return self.bonus_transactions
 
     @cached_property
     def first_deliveries(self) -> DataFrame:
@@ -312,10 +335,10 @@ class Warehouse:
     def dim_orders(self) -> DataFrame:
         """Orders whose user, restaurant version and timestamp all resolve."""
         ok = self.order_links.where(F.col("user_known") & F.col("restaurant_known") & F.col("ts_known"))
-        return ok.select(
+        return self._maybe_materialize("dim_orders", ok.select(
             F.col("_id").alias("order_key"), F.col("final_status").alias("order_status"),
             "user_id", "restaurant_id", "restaurant_name", "order_ts",
-        )
+        ))
 
     @cached_property
     def delivery_links(self) -> DataFrame:
@@ -384,14 +407,14 @@ class Warehouse:
         )
         j = join_as_of(m, prod, [("restaurant_id", "p_rid"), ("product_id", "p_pid")], "order_ts",
                        active_from="p_from", active_to="p_to")
-        return j.select(
+        return self._maybe_materialize("sales_lines", j.select(
             "order_key", "product_id", "restaurant_id", "product_name",
             F.col("quantity").alias("count"), "price",
             to_money(F.col("quantity") * F.col("price")).alias("total_sum"),
             to_money(F.col("bonus_payment")).alias("bonus_payment"),
             to_money(F.col("bonus_grant")).alias("bonus_grant"),
             "order_ts", "order_status", "restaurant_name", "product_key",
-        )
+        ))
 
     @cached_property
     def fct_product_sales(self) -> DataFrame:
@@ -415,6 +438,13 @@ class Warehouse:
             "tip_sum", F.col("rate").cast(RATE).alias("rate"),
         )
 
+    @cached_property
+    def quarantined_events(self) -> DataFrame:
+        """Loyalty transactions whose JSON cannot be used, with the reason."""
+        return self.bonus_transactions.where(F.col("reason").isNotNull()).select(
+            "event_id", "event_ts", "reason", "event_value"
+        )
+
     @cached_property
     def quarantined_deliveries(self) -> DataFrame:
         d = self.delivery_fact_rows.where(F.col("rate").isNull() | F.col("tip_sum").isNull())
@@ -450,10 +480,10 @@ class Warehouse:
             self.order_totals.withColumnRenamed("order_key", "t_order_key"),
             F.col("order_key") == F.col("t_order_key"), "inner",
         )
-        return rows.select(
+        return self._maybe_materialize("ledger_rows", rows.select(
             "delivery_key", "order_key", "courier_id", "courier_name", "delivery_ts", "settlement_year",
             "settlement_month", F.col("orders_total_sum").alias("total"), "rate", "tip_sum",
-        )
+        ))
 
     @cached_property
     def courier_monthly_rating(self) -> DataFrame:

@@ -7,7 +7,6 @@ so that column pruning and predicate pushdown reach the scan.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,29 +36,35 @@ def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spread(spark.read.schema(FEEDS[name]).parquet(feed_path(folder, name)))
 
 
-@dataclass
 class Feeds:
     """The eight source feeds as DataFrames.
 
-    Build it from a folder with :meth:`from_folder`, or hand in DataFrames
-    directly (for example micro-batches, or feeds cut at a point in time).
+    ``Feeds.from_folder`` reads each feed of a folder the first time it is
+    used, so a query only plans the scans it needs.  Feeds can also be handed
+    in directly (micro-batches, feeds cut at a point in time, test rows), and
+    :meth:`replace` swaps some of them while keeping the rest.
     """
 
-    order_docs: DataFrame
-    restaurant_docs: DataFrame
-    user_docs: DataFrame
-    courier_api: DataFrame
-    delivery_api: DataFrame
-    bonus_events: DataFrame
-    bonus_users: DataFrame | None = None
-    bonus_ranks: DataFrame | None = None
-    extra: dict = field(default_factory=dict)
+    def __init__(self, spark: SparkSession | None = None, folder: str | None = None, **frames: DataFrame):
+        unknown = set(frames) - set(FEEDS)
+        if unknown:
+            raise TypeError(f"unknown feeds: {sorted(unknown)}")
+        self._spark = spark
+        self._folder = folder
+        self._frames = dict(frames)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "Feeds":
-        return cls(**{name: read_feed(spark, folder, name) for name in FEEDS})
+        return cls(spark, folder)
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_") or name not in FEEDS:
+            raise AttributeError(name)
+        if name not in self._frames:
+            if self._folder is None:
+                raise AttributeError(f"feed {name} was not given")
+            self._frames[name] = read_feed(self._spark, self._folder, name)
+        return self._frames[name]
 
     def replace(self, **frames: DataFrame) -> "Feeds":
-        values = {name: getattr(self, name) for name in FEEDS}
-        values.update(frames)
-        return Feeds(**values)
+        return Feeds(self._spark, self._folder, **{**self._frames, **frames})

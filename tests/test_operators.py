@@ -167,3 +167,18 @@ def test_enforce_fails_or_quarantines(spark):
         enforce(df, rules, mode="fail")
     good, bad = enforce(df, rules, mode="quarantine")
     assert good.count() == 2 and [r.failed for r in bad.collect()] == [["negative"]]
+
+
+def test_snapshot_changes_take_effect_at_the_given_time(spark):
+    from forkyard.functions.time import ntz
+    from forkyard.operators.scd import apply_snapshot
+
+    hist = spark.createDataFrame([("c1", 1, "Ivan", dt.datetime(2022, 1, 1), OPEN_END)],
+                                 "k string, version int, v string, active_from timestamp_ntz, active_to timestamp_ntz")
+    snap = spark.createDataFrame([("c1", "Ivan P"), ("c2", "Olga")], "k string, v string")
+    merged, _ = apply_snapshot(hist, snap, ["k"], ["v"], ntz(ts(5)))
+    again, _ = apply_snapshot(merged, snap, ["k"], ["v"], ntz(ts(9)))
+    expected = [("c1", 1, "Ivan", dt.datetime(2022, 1, 1), ts(5)), ("c1", 2, "Ivan P", ts(5), OPEN_END),
+                ("c2", 1, "Olga", ts(5), OPEN_END)]
+    assert sorted(map(tuple, merged.collect())) == expected
+    assert sorted(map(tuple, again.collect())) == expected
