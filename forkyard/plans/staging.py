@@ -61,9 +61,14 @@ def document_envelope(spark: SparkSession, folder: str) -> DataFrame:
     return envelope(read_feed(spark, folder, "order_docs"))
 
 
-def _staged_documents(spark: SparkSession, folder: str, feed: str, cursor=START_TS) -> DataFrame:
-    docs = after_timestamp(read_feed(spark, folder, feed), "update_ts", cursor)
-    return stage_documents(empty_envelopes(spark), docs)
+def staged_documents(docs: DataFrame, cursor=START_TS) -> DataFrame:
+    """A document feed staged from an empty table: rows after ``cursor``, latest per id."""
+    rows = after_timestamp(docs, "update_ts", cursor)
+    return stage_documents(empty_envelopes(docs.sparkSession), rows)
+
+
+def _staged_documents(spark: SparkSession, folder: str, feed: str) -> DataFrame:
+    return staged_documents(read_feed(spark, folder, feed))
 
 
 def stg_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,10 +95,14 @@ def courier_objects(couriers: DataFrame) -> DataFrame:
     )
 
 
+def staged_couriers(couriers: DataFrame) -> DataFrame:
+    objs = courier_objects(couriers)
+    return latest_per_key(objs, ["object_id"], ["fetched_at"]).select("object_id", "object_value")
+
+
 def stg_couriers(spark: SparkSession, folder: str) -> DataFrame:
     """Couriers from every fetch; the latest fetch of each courier wins and none is deleted."""
-    objs = courier_objects(read_feed(spark, folder, "courier_api"))
-    return latest_per_key(objs, ["object_id"], ["fetched_at"]).select("object_id", "object_value")
+    return staged_couriers(read_feed(spark, folder, "courier_api"))
 
 
 def delivery_objects(deliveries: DataFrame) -> DataFrame:
@@ -123,23 +132,30 @@ DELIVERY_STATE = T.StructType(
 )
 
 
+def staged_deliveries(deliveries: DataFrame) -> DataFrame:
+    d = after_timestamp(deliveries, "order_ts", START_TS, inclusive=True)
+    staged = stage_deliveries(deliveries.sparkSession.createDataFrame([], DELIVERY_STATE), d)
+    return staged.select("object_id", "update_ts", "object_value")
+
+
 def stg_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Deliveries from the initial order-time cursor (inclusive), latest fetch per staging key."""
-    d = after_timestamp(read_feed(spark, folder, "delivery_api"), "order_ts", START_TS, inclusive=True)
-    staged = stage_deliveries(spark.createDataFrame([], DELIVERY_STATE), d)
-    return staged.select("object_id", "update_ts", "object_value")
+    return staged_deliveries(read_feed(spark, folder, "delivery_api"))
+
+
+def staged_by_id(rows: DataFrame, order_by: str) -> DataFrame:
+    """An id-keyed feed staged from an empty table: rows past the initial id cursor, one per id."""
+    return latest_per_key(after_id(rows, "id", START_ID), ["id"], [order_by])
 
 
 def stg_bonus_events(spark: SparkSession, folder: str) -> DataFrame:
     """The loyalty outbox past the initial id cursor, copied unchanged, one row per id."""
-    e = after_id(read_feed(spark, folder, "bonus_events"), "id", START_ID)
-    return latest_per_key(e, ["id"], ["event_ts"])
+    return staged_by_id(read_feed(spark, folder, "bonus_events"), "event_ts")
 
 
 def stg_bonus_users(spark: SparkSession, folder: str) -> DataFrame:
     """Loyalty user to order user map past the initial id cursor."""
-    u = after_id(read_feed(spark, folder, "bonus_users"), "id", START_ID)
-    return latest_per_key(u, ["id"], ["order_user_id"])
+    return staged_by_id(read_feed(spark, folder, "bonus_users"), "order_user_id")
 
 
 def merge_insert_missing(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,11 +174,48 @@ def rank_rules() -> dict:
     }
 
 
+def staged_ranks(ranks: DataFrame, mode: str = "fail") -> DataFrame:
+    good, _ = enforce(after_id(ranks, "id", START_ID), rank_rules(), mode=mode)
+    return latest_per_key(good, ["id"], ["name"])
+
+
 def stg_bonus_ranks(spark: SparkSession, folder: str) -> DataFrame:
     """Loyalty ranks past the initial id cursor with exact decimal amounts; negative amounts fail the load."""
-    r = after_id(read_feed(spark, folder, "bonus_ranks"), "id", START_ID)
-    good, _ = enforce(r, rank_rules(), mode="fail")
-    return latest_per_key(good, ["id"], ["name"])
+    return staged_ranks(read_feed(spark, folder, "bonus_ranks"))
+
+
+def staging_tables(feeds) -> dict[str, DataFrame]:
+    """Every staging table built from one set of feeds (loaded from no state)."""
+    return {
+        "stg_bonus_events": staged_by_id(feeds.bonus_events, "event_ts"),
+        "stg_bonus_users": staged_by_id(feeds.bonus_users, "order_user_id"),
+        "stg_bonus_ranks": staged_ranks(feeds.bonus_ranks),
+        "stg_orders": staged_documents(feeds.order_docs),
+        "stg_restaurants": staged_documents(feeds.restaurant_docs),
+        "stg_users": staged_documents(feeds.user_docs),
+        "stg_couriers": staged_couriers(feeds.courier_api),
+        "stg_deliveries": staged_deliveries(feeds.delivery_api),
+    }
+
+
+# Cursor of each staging workflow: (workflow key, staging table, cursor column, kind).
+STAGING_CURSORS = (
+    ("events_origin_to_stg", "stg_bonus_events", "id", "id"),
+    ("users_origin_to_stg", "stg_bonus_users", "id", "id"),
+    ("ranks_origin_to_stg", "stg_bonus_ranks", "id", "id"),
+    ("ordersystem_orders_origin_to_stg", "stg_orders", "update_ts", "ts"),
+    ("ordersystem_restaurants_origin_to_stg", "stg_restaurants", "update_ts", "ts"),
+    ("ordersystem_users_origin_to_stg", "stg_users", "update_ts", "ts"),
+    ("deliveries_origin_to_stg", "stg_deliveries", "update_ts", "ts"),
+)
+
+
+def staging_cursors(spark: SparkSession, staged: dict[str, DataFrame]) -> DataFrame:
+    """The cursor state after loading the given staging tables from no state."""
+    state = empty_cursors(spark)
+    for key, table, col, kind in STAGING_CURSORS:
+        state = advance(state, key, staged[table], col, kind)
+    return state
 
 
 # Declared schema of a staged order envelope when it is parsed back.
