@@ -176,3 +176,43 @@ def dimension_as_of(spark: SparkSession, folder: str, as_of: str = "2024-06-30 1
         F.col("courier_name").alias("name"), "active_from",
     )
     return r.unionByName(c)
+
+
+def courier_payout_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per courier and order month: the tier, how many orders were paid the floor, and how
+    much the floors added on top of the tier percentage (unrounded amounts, exact)."""
+    from forkyard.plans.warehouse import tier_floor
+
+    p = warehouse(spark, folder).courier_order_payout
+    share = p["orders_total_sum"] * (F.col("tier_percent").cast("decimal(3,0)") / F.lit(100).cast("decimal(3,0)"))
+    floored = share < tier_floor(F.col("tier_percent"))
+    agg = p.groupBy("courier_id", "settlement_year", "settlement_month").agg(
+        F.max("tier_percent").alias("tier_percent"),
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if(floored).alias("floored_orders"),
+        F.sum(F.col("payout") - F.least(share, F.col("payout"))).alias("floor_top_up"),
+        F.sum("payout").alias("payout"),
+    )
+    return agg.select(
+        "courier_id", "settlement_year", "settlement_month", "tier_percent", "orders", "floored_orders",
+        F.col("floor_top_up").cast("decimal(19,5)").alias("floor_top_up"),
+        F.col("payout").cast("decimal(19,5)").alias("payout"),
+    )
+
+
+def restaurant_bonus_share(spark: SparkSession, folder: str, limit_share: str = "0.75") -> DataFrame:
+    """Per restaurant and settlement day: loyalty payments as a share of sales, flagged when
+    above the share a settlement may carry (75 % by default)."""
+    from forkyard.functions.money import dec
+
+    m = warehouse(spark, folder).settlement_report
+    share = F.when(
+        F.col("orders_total_sum") > 0,
+        F.round(F.col("orders_bonus_payment_sum") / F.col("orders_total_sum"), 4),
+    )
+    return m.select(
+        "restaurant_id", "settlement_date", "orders_total_sum", "orders_bonus_payment_sum",
+        share.cast("decimal(9,4)").alias("bonus_share"),
+        (F.col("orders_bonus_payment_sum") > dec(limit_share, 4, 2) * F.col("orders_total_sum")).alias(
+            "over_limit"),
+    )
