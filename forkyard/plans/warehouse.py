@@ -38,7 +38,7 @@ from forkyard.operators.latest import first_per_key, latest_per_key
 from forkyard.operators.scd import change_points, versions
 from forkyard.schemas import RATE
 from forkyard.sources.feeds import Feeds
-from forkyard.sources.tables import ensure_checkpoint_dir
+from forkyard.sources.tables import new_work_folder
 
 FINISHED = ("CLOSED", "CANCELLED")
 
@@ -138,7 +138,7 @@ def sales_with_orders(facts: DataFrame, orders: DataFrame) -> DataFrame:
     return facts.join(o, facts["order_key"] == o["o_key"], "inner").drop("o_key")
 
 
-# Tables that several later tables read.  They are checkpointed when first used,
+# Tables that several later tables read.  They are written once when first used,
 # so a mart query computes each of them once instead of once per branch.
 SHARED = ("latest_orders", "dim_orders", "sales_lines", "ledger_rows")
 
@@ -148,11 +148,11 @@ class Warehouse:
 
     def __init__(self, feeds: Feeds, fee_rate: Decimal = PROCESSING_FEE, tip_share: Decimal = TIP_SHARE,
                  tiers=COURIER_TIERS, history_start=HISTORY_START, materialize: tuple[str, ...] = SHARED):
-        """``materialize`` names tables to checkpoint (write once to the shared checkpoint
-        folder and read back) the first time they are used, when several later
-        tables read them."""
+        """``materialize`` names tables to write once to the shared folder and read
+        back the first time they are used, when several later tables read them."""
         self.feeds = feeds
         self.materialize = materialize
+        self._scratch: str | None = None
         self.fee_rate = fee_rate
         self.tip_share = tip_share
         self.tiers = tiers
@@ -161,10 +161,16 @@ class Warehouse:
     # ------------------------------------------------------------------ sources
 
     def _maybe_materialize(self, name: str, df: DataFrame) -> DataFrame:
-        if name in self.materialize:
-            ensure_checkpoint_dir(df.sparkSession)
-            return df.checkpoint(eager=True)
-        return df
+        """Write a shared table once to a fresh folder under the shared checkpoint folder
+        and read it back, so later tables start from the written copy (one job, and a
+        lost executor only reruns the write)."""
+        if name not in self.materialize:
+            return df
+        if self._scratch is None:
+            self._scratch = new_work_folder(df.sparkSession, "warehouse-shared")
+        path = f"{self._scratch}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return df.sparkSession.read.parquet(path)
 
     @cached_property
     def latest_orders(self) -> DataFrame:

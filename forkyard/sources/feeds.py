@@ -36,6 +36,21 @@ def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spread(spark.read.schema(FEEDS[name]).parquet(feed_path(folder, name)))
 
 
+def read_json_export(spark: SparkSession, path: str, name: str, mode: str = "FAILFAST") -> DataFrame:
+    """A document-store export (JSON lines) read with the feed's declared schema.
+
+    Timestamps are read as ``yyyy-MM-dd HH:mm:ss[.SSSSSS]`` text without a zone.
+    ``FAILFAST`` stops on a malformed line instead of silently yielding NULLs;
+    pass ``PERMISSIVE`` to keep going.
+    """
+    return spread(
+        spark.read.schema(FEEDS[name])
+        .option("mode", mode)
+        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
+        .json(path)
+    )
+
+
 class Feeds:
     """The eight source feeds as DataFrames.
 

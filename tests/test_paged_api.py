@@ -37,3 +37,22 @@ def test_a_failing_fetch_fails_the_read(spark):
     with pytest.raises(Exception, match="no saved pages"):
         read_paged_api(spark, fetcher="forkyard.sources.paged_api:saved_pages", pages_dir=missing,
                        partitions=2).collect()
+
+
+def test_jdbc_reads_split_the_id_range_past_the_cursor():
+    from forkyard.sources.jdbc import after_id_query, id_range_options
+
+    assert after_id_query("stg.outbox", 41) == "(SELECT * FROM stg.outbox WHERE id > 41) AS batch"
+    assert id_range_options(41, 1000, 8) == {"partitionColumn": "id", "lowerBound": "42", "upperBound": "1001",
+                                             "numPartitions": "8"}
+    assert id_range_options(-1, -1, 8)["numPartitions"] == "1"
+
+
+def test_json_exports_read_with_the_declared_schema(spark, data_dir):
+    from forkyard.sources.feeds import read_json_export
+
+    folder = tempfile.mkdtemp(prefix="export-")
+    users = read_feed(spark, os.path.join(data_dir, "odd"), "user_docs")
+    users.write.mode("overwrite").option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").json(folder)
+    back = read_json_export(spark, folder, "user_docs")
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, users.collect()), key=repr)
