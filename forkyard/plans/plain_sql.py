@@ -18,7 +18,7 @@ def available() -> list[str]:
     return sorted(p.stem for p in _HERE.glob("*.sql") if p.name != _VIEWS)
 
 
-def reference_sql(name: str) -> str:
+def plain_sql(name: str) -> str:
     """The full statement for one query: shared definitions plus its SELECT."""
     body = (_HERE / f"{name}.sql").read_text()
     views = (_HERE / _VIEWS).read_text()

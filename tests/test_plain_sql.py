@@ -6,7 +6,7 @@ import pytest
 
 from forkyard.plans import checks, staging
 from forkyard.plans import queries as tables
-from forkyard.plans.reference import available, reference_sql
+from forkyard.plans.plain_sql import available, plain_sql
 from tests.compare import diff, duck, rows_of_duck, rows_of_spark
 
 MODULES = (tables, staging, checks)
@@ -21,8 +21,8 @@ def query(name):
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", available())
-def test_query_matches_reference_sql(spark, data_dir, folder, name):
+def test_query_matches_plain_sql(spark, data_dir, folder, name):
     path = os.path.join(data_dir, folder)
     got = rows_of_spark(query(name)(spark, path))
-    want = rows_of_duck(duck(path), reference_sql(name))
+    want = rows_of_duck(duck(path), plain_sql(name))
     assert not diff(got, want), diff(got, want)
