@@ -20,10 +20,18 @@ TIME_TEXT = "HH:mm:ss.SSSSSS"
 
 
 def ntz(value: dt.datetime | str) -> Column:
-    """A ``timestamp_ntz`` literal."""
+    """A ``timestamp_ntz`` literal, built from its text so that neither the Python
+    process's nor the session's time zone can shift it."""
     if isinstance(value, str):
         value = dt.datetime.fromisoformat(value)
-    return F.lit(value).cast(NTZ)
+    return F.lit(value.isoformat(sep=" ", timespec="microseconds")).cast(NTZ)
+
+
+def literal_like(value, data_type) -> Column:
+    """A literal of ``data_type``; timestamps without zone go through :func:`ntz`."""
+    if isinstance(value, dt.datetime) and data_type == NTZ:
+        return ntz(value)
+    return F.lit(value).cast(data_type)
 
 
 def to_second(col: Column | str) -> Column:

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from forkyard.functions.time import literal_like
+
 CURSOR_SCHEMA = T.StructType(
     [
         T.StructField("workflow_key", T.StringType()),
@@ -49,15 +51,15 @@ def after_timestamp(df: DataFrame, col: str, cursor: Any, limit: int | None = No
     if cursor is None:
         rows = df
     elif inclusive:
-        rows = df.where(F.col(col) >= F.lit(cursor).cast(df.schema[col].dataType))
+        rows = df.where(F.col(col) >= literal_like(cursor, df.schema[col].dataType))
     else:
-        rows = df.where(F.col(col) > F.lit(cursor).cast(df.schema[col].dataType))
+        rows = df.where(F.col(col) > literal_like(cursor, df.schema[col].dataType))
     if limit is None:
         return rows
     edge = edge_of_batch(rows, col, limit)
     if edge is None:
         return rows.limit(0)
-    return rows.where(F.col(col) <= F.lit(edge).cast(df.schema[col].dataType))
+    return rows.where(F.col(col) <= literal_like(edge, df.schema[col].dataType))
 
 
 def advance(state: DataFrame, workflow_key: str, batch: DataFrame, col: str, kind: str = "ts") -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from forkyard.functions.time import ntz
 from forkyard.operators.incremental import CURSOR_SCHEMA, advance
 from forkyard.operators.latest import latest_per_key
 from forkyard.operators.merge import upsert
@@ -68,14 +69,14 @@ def merge_outbox(target: DataFrame, batch: DataFrame) -> DataFrame:
 
 def merge_order_documents(target: DataFrame, batch: DataFrame) -> DataFrame:
     """Order documents as envelopes; a stored version is replaced only by one that is not older."""
-    docs = batch.where(F.col("update_ts") > F.lit(START_TS).cast("timestamp_ntz"))
+    docs = batch.where(F.col("update_ts") > ntz(START_TS))
     latest = latest_per_key(docs, ["_id"], ["update_ts"])
     return upsert(target, envelope(latest), ["object_id"], ["update_ts"], keep_newer=True)
 
 
 def merge_deliveries(target: DataFrame, batch: DataFrame) -> DataFrame:
     """Delivery objects on ``(object_id, update_ts)``; a later fetch wins, an older one is ignored."""
-    rows = batch.where(F.col("order_ts") >= F.lit(START_TS).cast("timestamp_ntz"))
+    rows = batch.where(F.col("order_ts") >= ntz(START_TS))
     return stage_deliveries(target, rows)
 
 

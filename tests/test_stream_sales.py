@@ -9,6 +9,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from forkyard.functions.time import ntz
 from forkyard.plans import queries
 from forkyard.sources.feeds import Feeds
 from forkyard.sources.tables import new_work_folder
@@ -29,8 +30,8 @@ def test_streamed_sales_and_settlement_equal_batch(spark, data_dir):
         return spark.readStream.schema(FEEDS[name]).option("recursiveFileLookup", "true").parquet(path)
     cuts = [dt.datetime(2023, 1, 1) + dt.timedelta(days=182 * i) for i in range(5)] + [dt.datetime(2100, 1, 1)]
     for i in range(len(cuts) - 1):
-        lo, hi = F.lit(cuts[i]).cast("timestamp_ntz"), F.lit(cuts[i + 1]).cast("timestamp_ntz")
-        low = F.lit(dt.datetime(1900, 1, 1)).cast("timestamp_ntz") if i == 0 else lo
+        lo, hi = ntz(cuts[i]), ntz(cuts[i + 1])
+        low = ntz(dt.datetime(1900, 1, 1)) if i == 0 else lo
         feeds.order_docs.where((F.col("update_ts") >= low) & (F.col("update_ts") < hi)).write.parquet(
             f"{orders_in}/round={i:02d}")
         feeds.bonus_events.where((F.col("event_ts") >= low) & (F.col("event_ts") < hi)).write.parquet(
