@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,7 +25,7 @@ from forkyard.operators.merge import insert_missing, upsert
 from forkyard.operators.quality import enforce
 from forkyard.schemas import ENVELOPE, ORDER_DOCS
 from forkyard.sources.feeds import read_feed
-from forkyard.sources.tables import VersionedTable, new_work_folder
+from forkyard.sources.tables import VersionedTable, new_work_folder, upsert_partitions
 
 # Cursor start of document and delivery loads, and of id loads.
 START_TS = HISTORY_START
@@ -333,14 +333,23 @@ class RunReport:
     cursor_after: object
 
 
+# Outbox ids per staging partition: new ids land in the newest partitions, so a
+# capped run rewrites one or two partitions instead of the whole table.
+OUTBOX_IDS_PER_PARTITION = 1_000_000
+
+
+def outbox_partition() -> Column:
+    return F.floor(F.col("id") / F.lit(OUTBOX_IDS_PER_PARTITION)).cast("bigint")
+
+
 def catch_up_outbox(spark: SparkSession, events: DataFrame, root: str, limit: int = 15_000) -> list[RunReport]:
     """Load the outbox in capped runs until a run loads nothing.
 
-    Each run upserts its batch into the staging table at ``root``/staging and
-    only then saves the cursor at ``root``/cursor; the final empty run is
-    reported and keeps the cursor.
+    Each run upserts its batch into the staging table at ``root``/staging,
+    rewriting only the id-range partitions the batch touches, and only then
+    saves the cursor at ``root``/cursor; the final empty run is reported and
+    keeps the cursor.
     """
-    staging = VersionedTable(spark, f"{root}/staging", events.schema, new=True)
     cursors = VersionedTable(spark, f"{root}/cursor", CURSOR_SCHEMA, new=True)
     cursor, version, reports = START_ID, 0, []
     while True:
@@ -349,11 +358,10 @@ def catch_up_outbox(spark: SparkSession, events: DataFrame, root: str, limit: in
         n, top = int(stats["n"]), stats["m"]
         version += 1
         if n:
-            merged = upsert(staging.read(), batch, ["id"], ["event_ts"])
-            staging.commit(merged, version, note=f"run {version}")
+            upsert_partitions(spark, f"{root}/staging", batch, ["id"], ["event_ts"], outbox_partition(),
+                              f"{root}/scratch/run={version}", events.schema)
             cursor = int(top)
-            state = advance(cursors.read(), "events_origin_to_stg", batch, "id", "id")
-            cursors.commit(state, version)
+            cursors.commit(advance(cursors.read(), "events_origin_to_stg", batch, "id", "id"), version)
         batch.unpersist()
         reports.append(RunReport(version, n, cursor))
         if n == 0:

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -113,3 +113,45 @@ class VersionedTable:
             self._latest = version if self._latest is None else max(self._latest, version)
         return rows
 
+
+
+def upsert_partitions(spark: SparkSession, path: str, batch: DataFrame, keys: list[str], order_by: list[str],
+                      partition: Column, scratch: str, schema: T.StructType) -> int:
+    """Upsert ``batch`` into the parquet table at ``path``, rewriting only the partitions it touches.
+
+    The table is partitioned by ``partition``, an expression of attributes that
+    never change for a key (an id range, the month of an order), so all rows of
+    a key live in one partition.  The touched partitions are merged into
+    ``scratch`` first and then swapped in with a dynamic partition overwrite;
+    untouched partitions are never read or written.  If the swap is cut short,
+    rerunning the same batch gives the same table, because the merge keeps the
+    latest row per key.  Returns the number of partitions rewritten.
+    """
+    from forkyard.operators.merge import upsert
+
+    tagged = batch.select(*schema.fieldNames()).withColumn("_part", partition)
+    touched = [r[0] for r in tagged.select("_part").distinct().collect()]
+    if not touched:
+        return 0
+    try:
+        current = spark.read.parquet(path).where(F.col("_part").isin(touched))
+    except Exception:
+        current = spark.createDataFrame([], schema).withColumn("_part", partition)
+    merged = upsert(current.select(*schema.fieldNames(), "_part"), tagged, keys, [*order_by])
+    merged.write.mode("overwrite").partitionBy("_part").parquet(scratch)
+    (
+        spark.read.parquet(scratch)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("_part")
+        .parquet(path)
+    )
+    return len(touched)
+
+
+def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A table written by :func:`upsert_partitions`, without its partition column."""
+    try:
+        return spark.read.parquet(path).select(*schema.fieldNames())
+    except Exception:
+        return spark.createDataFrame([], schema)

@@ -31,3 +31,36 @@ def test_streams_equal_staging(spark, data_dir):
 
 def test_histories_have_no_gaps_or_overlaps(spark, data_dir):
     assert history_overlap_check(spark, os.path.join(data_dir, "odd")).count() == 0
+
+
+def test_capped_outbox_runs_rewrite_only_touched_partitions(spark, data_dir):
+    from forkyard.sources.tables import read_partitioned
+
+    path = os.path.join(data_dir, "odd")
+    events = read_feed(spark, path, "bonus_events")
+    root = new_work_folder(spark, "test-outbox")
+    reports = staging.catch_up_outbox(spark, events, root, limit=500)
+    assert reports[-1].rows == 0 and sum(r.rows for r in reports) == events.count()
+    staged = read_partitioned(spark, f"{root}/staging", events.schema)
+    assert rows_of_spark(staged) == rows_of_spark(staging.stg_bonus_events(spark, path))
+
+
+def test_partitioned_upsert_equals_plain_upsert(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from forkyard.operators.merge import upsert
+    from forkyard.sources.tables import read_partitioned, upsert_partitions
+
+    schema = "k bigint, v string, ts timestamp_ntz"
+    first = spark.createDataFrame([(i, "a", dt.datetime(2024, 1, 1)) for i in range(0, 40)], schema)
+    second = spark.createDataFrame([(i, "b", dt.datetime(2024, 1, 2)) for i in range(30, 45)]
+                                   + [(31, "old", dt.datetime(2023, 1, 1))], schema)
+    root = new_work_folder(spark, "test-partitioned")
+    part = F.floor(F.col("k") / 10).cast("bigint")
+    touched = [upsert_partitions(spark, f"{root}/t", b, ["k"], ["ts"], part, f"{root}/s{i}", first.schema)
+               for i, b in enumerate([first, second])]
+    assert touched == [4, 2]
+    want = upsert(upsert(first.limit(0), first, ["k"], ["ts"]), second, ["k"], ["ts"])
+    assert rows_of_spark(read_partitioned(spark, f"{root}/t", first.schema)) == rows_of_spark(want)
