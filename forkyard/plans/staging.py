@@ -368,14 +368,31 @@ def catch_up_outbox(spark: SparkSession, events: DataFrame, root: str, limit: in
             return reports
 
 
+def id_prefix_partition(chars: int = 3) -> Column:
+    """Staging partition of a document: the first characters of its id.
+
+    Any function of the key keeps all versions of a document in one partition.
+    Ids that start with their creation time (as object ids do) put documents
+    created close together, which is what a cursor batch holds, into the same
+    few partitions, so a run rewrites little; other ids stay correct, only less
+    local.  Attributes inside the document (such as the order date) are not
+    used, since they may change or be missing between versions.
+    """
+    return F.substring("object_id", 1, chars)
+
+
 def catch_up_documents(spark: SparkSession, docs: DataFrame, root: str, limit: int = 10_000,
-                       workflow: str = "ordersystem_orders_origin_to_stg") -> list[RunReport]:
+                       workflow: str = "ordersystem_orders_origin_to_stg",
+                       partition: Column | None = None) -> list[RunReport]:
     """Load documents in capped runs after a timestamp cursor until a run reads nothing.
 
     A batch is extended through every row tied at its edge, so no tie is ever
-    split; the cursor becomes the batch's largest ``update_ts``.
+    split; the cursor becomes the batch's largest ``update_ts``.  Each run
+    upserts into the staging table at ``root``/staging, rewriting only the
+    partitions its documents fall in (by ``partition``, an id prefix by
+    default), and only then saves the cursor.
     """
-    staging = VersionedTable(spark, f"{root}/staging", ENVELOPE, new=True)
+    part = id_prefix_partition() if partition is None else partition
     cursors = VersionedTable(spark, f"{root}/cursor", CURSOR_SCHEMA, new=True)
     cursor, version, reports = START_TS, 0, []
     while True:
@@ -384,7 +401,9 @@ def catch_up_documents(spark: SparkSession, docs: DataFrame, root: str, limit: i
         n, top = int(stats["n"]), stats["m"]
         version += 1
         if n:
-            staging.commit(stage_documents(staging.read(), batch), version, note=f"run {version}")
+            envelopes = envelope(latest_per_key(batch, ["_id"], ["update_ts"]))
+            upsert_partitions(spark, f"{root}/staging", envelopes, ["object_id"], ["update_ts"], part,
+                              f"{root}/scratch/run={version}", ENVELOPE)
             cursor = top
             cursors.commit(advance(cursors.read(), workflow, batch, "update_ts", "ts"), version)
         batch.unpersist()

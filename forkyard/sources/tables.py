@@ -129,14 +129,17 @@ def upsert_partitions(spark: SparkSession, path: str, batch: DataFrame, keys: li
     """
     from forkyard.operators.merge import upsert
 
-    tagged = batch.select(*schema.fieldNames()).withColumn("_part", partition)
+    # Partition values are written as "p<value>" so that reading them back never
+    # infers a number and renames a directory (064 would come back as 64).
+    part = F.concat(F.lit("p"), F.coalesce(partition.cast("string"), F.lit("")))
+    tagged = batch.select(*schema.fieldNames()).withColumn("_part", part)
     touched = [r[0] for r in tagged.select("_part").distinct().collect()]
     if not touched:
         return 0
     try:
         current = spark.read.parquet(path).where(F.col("_part").isin(touched))
     except Exception:
-        current = spark.createDataFrame([], schema).withColumn("_part", partition)
+        current = spark.createDataFrame([], schema).withColumn("_part", F.lit(""))
     merged = upsert(current.select(*schema.fieldNames(), "_part"), tagged, keys, [*order_by])
     merged.write.mode("overwrite").partitionBy("_part").parquet(scratch)
     (

@@ -5,7 +5,7 @@ import os
 from forkyard.plans import staging
 from forkyard.plans.checks import history_overlap_check
 from forkyard.sources.feeds import read_feed
-from forkyard.sources.tables import VersionedTable, new_work_folder
+from forkyard.sources.tables import new_work_folder, read_partitioned
 from forkyard.schemas import ENVELOPE
 from forkyard.streaming import ingest
 from tests.compare import rows_of_spark
@@ -18,7 +18,7 @@ def test_capped_order_runs_equal_one_load(spark, data_dir):
     reports = staging.catch_up_documents(spark, docs, root, limit=700)
     assert reports[-1].rows == 0 and len(reports) > 3
     assert sum(r.rows for r in reports) == docs.count()
-    staged = VersionedTable(spark, f"{root}/staging", ENVELOPE).read()
+    staged = read_partitioned(spark, f"{root}/staging", ENVELOPE)
     assert rows_of_spark(staged) == rows_of_spark(staging.stg_orders(spark, path))
 
 
