@@ -116,7 +116,7 @@ class VersionedTable:
 
 
 def upsert_partitions(spark: SparkSession, path: str, batch: DataFrame, keys: list[str], order_by: list[str],
-                      partition: Column, scratch: str, schema: T.StructType) -> int:
+                      partition: Column, scratch: str, schema: T.StructType, keep_newer: bool = False) -> int:
     """Upsert ``batch`` into the parquet table at ``path``, rewriting only the partitions it touches.
 
     The table is partitioned by ``partition``, an expression of attributes that
@@ -125,7 +125,8 @@ def upsert_partitions(spark: SparkSession, path: str, batch: DataFrame, keys: li
     ``scratch`` first and then swapped in with a dynamic partition overwrite;
     untouched partitions are never read or written.  If the swap is cut short,
     rerunning the same batch gives the same table, because the merge keeps the
-    latest row per key.  Returns the number of partitions rewritten.
+    latest row per key.  ``keep_newer`` keeps a stored row that is newer than the
+    batch's.  Returns the number of partitions rewritten.
     """
     from forkyard.operators.merge import upsert
 
@@ -140,7 +141,7 @@ def upsert_partitions(spark: SparkSession, path: str, batch: DataFrame, keys: li
         current = spark.read.parquet(path).where(F.col("_part").isin(touched))
     except Exception:
         current = spark.createDataFrame([], schema).withColumn("_part", F.lit(""))
-    merged = upsert(current.select(*schema.fieldNames(), "_part"), tagged, keys, [*order_by])
+    merged = upsert(current.select(*schema.fieldNames(), "_part"), tagged, keys, [*order_by], keep_newer=keep_newer)
     merged.write.mode("overwrite").partitionBy("_part").parquet(scratch)
     (
         spark.read.parquet(scratch)

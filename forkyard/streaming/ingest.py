@@ -1,19 +1,24 @@
 """Streaming ingest into staging tables.
 
 A feed is read with ``readStream`` and every micro-batch is merged into a
-:class:`~forkyard.sources.tables.VersionedTable` from ``foreachBatch``.  Batch
-``n`` always reads table version ``n`` and writes version ``n + 1``, so a batch
-that Spark replays after a failure (its offsets were not yet committed to the
-checkpoint) recomputes the same version from the same inputs: the write is
-idempotent and nothing is applied twice.  Data is written before Spark records
-the batch as done, and progress lives in the checkpoint location.
+staging table from ``foreachBatch``; progress lives in the checkpoint location
+and data is always written before Spark records a batch as done.  Two kinds of
+target keep replays harmless:
+
+* a partitioned table (:func:`stream_into_partitions`): each batch rewrites only
+  the partitions its keys fall in, and merging a replayed batch again gives the
+  same rows;
+* a :class:`~forkyard.sources.tables.VersionedTable` (:func:`stream_into`):
+  batch ``n`` reads version ``n`` and writes version ``n + 1``, so a replay
+  recomputes the same version; used where other state (a cursor) must move in
+  step with the data.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -24,7 +29,7 @@ from forkyard.operators.latest import latest_per_key
 from forkyard.operators.merge import upsert
 from forkyard.plans.staging import DELIVERY_STATE, START_TS, envelope, stage_deliveries
 from forkyard.schemas import ENVELOPE, FEEDS
-from forkyard.sources.tables import VersionedTable, new_work_folder
+from forkyard.sources.tables import VersionedTable, new_work_folder, read_partitioned, upsert_partitions
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -62,16 +67,28 @@ def stream_into(stream: DataFrame, table: VersionedTable, merge: Merge, checkpoi
     )
 
 
-def merge_outbox(target: DataFrame, batch: DataFrame) -> DataFrame:
-    """Outbox rows upserted on ``id``; ids past the initial cursor only."""
-    return upsert(target, batch.where(F.col("id") > -1), ["id"], ["event_ts"])
+def stream_into_partitions(stream: DataFrame, path: str, schema: T.StructType, keys: list[str],
+                           order_by: list[str], partition: Column, checkpoint: str,
+                           prepare: Callable[[DataFrame], DataFrame] = lambda b: b, keep_newer: bool = False,
+                           trigger: dict | None = None) -> StreamingQuery:
+    """Start upserting micro-batches into the partitioned table at ``path``.
 
+    Each batch rewrites only the partitions its keys fall in.  A batch that
+    Spark replays after a failure is merged again with the same result, since
+    the merge keeps the latest row per key.
+    """
+    spark = stream.sparkSession
 
-def merge_order_documents(target: DataFrame, batch: DataFrame) -> DataFrame:
-    """Order documents as envelopes; a stored version is replaced only by one that is not older."""
-    docs = batch.where(F.col("update_ts") > ntz(START_TS))
-    latest = latest_per_key(docs, ["_id"], ["update_ts"])
-    return upsert(target, envelope(latest), ["object_id"], ["update_ts"], keep_newer=True)
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        upsert_partitions(spark, path, prepare(batch), keys, order_by, partition,
+                          f"{path}-scratch/batch={batch_id}", schema, keep_newer=keep_newer)
+
+    return (
+        stream.writeStream.foreachBatch(apply)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
+    )
 
 
 def merge_deliveries(target: DataFrame, batch: DataFrame) -> DataFrame:
@@ -86,22 +103,34 @@ def run_to_end(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def _ingest(spark: SparkSession, folder: str, feed: str, schema: T.StructType, merge: Merge,
-            label: str) -> VersionedTable:
-    root = new_work_folder(spark, label)
-    table = VersionedTable(spark, f"{root}/staging", schema, new=True)
-    run_to_end(stream_into(feed_stream(spark, folder, feed), table, merge, f"{root}/checkpoint"))
-    return table
+def stream_ingest_bonus_events(spark: SparkSession, folder: str) -> DataFrame:
+    """The loyalty outbox streamed into staging, upserted on id per micro-batch into id-range partitions."""
+    from forkyard.plans.staging import outbox_partition
 
+    root = new_work_folder(spark, "stream-outbox")
+    schema = FEEDS["bonus_events"]
+    run_to_end(stream_into_partitions(
+        feed_stream(spark, folder, "bonus_events"), f"{root}/staging", schema, ["id"], ["event_ts"],
+        outbox_partition(), f"{root}/checkpoint", prepare=lambda b: b.where(F.col("id") > -1)))
+    return read_partitioned(spark, f"{root}/staging", schema)
 
-def stream_ingest_bonus_events(spark: SparkSession, folder: str) -> DataFrame:
-    """The loyalty outbox streamed into staging, upserted on id per micro-batch."""
-    return _ingest(spark, folder, "bonus_events", FEEDS["bonus_events"], merge_outbox, "stream-outbox").read()
+
+def order_envelopes(batch: DataFrame) -> DataFrame:
+    """A micro-batch of order documents as envelopes, latest version per order."""
+    docs = batch.where(F.col("update_ts") > ntz(START_TS))
+    return envelope(latest_per_key(docs, ["_id"], ["update_ts"]))
 
 
 def stream_ingest_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Order documents streamed into the envelope table, latest version per order kept."""
-    return _ingest(spark, folder, "order_docs", ENVELOPE, merge_order_documents, "stream-orders").read()
+    """Order documents streamed into the envelope table, latest version per order kept; a late,
+    older version never replaces a newer one."""
+    from forkyard.plans.staging import id_prefix_partition
+
+    root = new_work_folder(spark, "stream-orders")
+    run_to_end(stream_into_partitions(
+        feed_stream(spark, folder, "order_docs"), f"{root}/staging", ENVELOPE, ["object_id"], ["update_ts"],
+        id_prefix_partition(), f"{root}/checkpoint", prepare=order_envelopes, keep_newer=True))
+    return read_partitioned(spark, f"{root}/staging", ENVELOPE)
 
 
 def delivery_ingest(spark: SparkSession, stream: DataFrame, root: str, resume: bool = False,
