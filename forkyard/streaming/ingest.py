@@ -26,8 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from forkyard.functions.time import ntz
 from forkyard.operators.incremental import CURSOR_SCHEMA, advance
 from forkyard.operators.latest import latest_per_key
-from forkyard.operators.merge import upsert
-from forkyard.plans.staging import DELIVERY_STATE, START_TS, envelope, stage_deliveries
+from forkyard.plans.staging import DELIVERY_STATE, START_TS, delivery_objects, envelope
 from forkyard.schemas import ENVELOPE, FEEDS
 from forkyard.sources.tables import VersionedTable, new_work_folder, read_partitioned, upsert_partitions
 
@@ -91,12 +90,6 @@ def stream_into_partitions(stream: DataFrame, path: str, schema: T.StructType, k
     )
 
 
-def merge_deliveries(target: DataFrame, batch: DataFrame) -> DataFrame:
-    """Delivery objects on ``(object_id, update_ts)``; a later fetch wins, an older one is ignored."""
-    rows = batch.where(F.col("order_ts") >= ntz(START_TS))
-    return stage_deliveries(target, rows)
-
-
 def run_to_end(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -133,33 +126,51 @@ def stream_ingest_orders(spark: SparkSession, folder: str) -> DataFrame:
     return read_partitioned(spark, f"{root}/staging", ENVELOPE)
 
 
+def delivery_partition() -> Column:
+    """Staging partition of a delivery: the month of its order time, part of the staging key."""
+    return F.date_format("update_ts", "yyyy-MM")
+
+
 def delivery_ingest(spark: SparkSession, stream: DataFrame, root: str, resume: bool = False,
                     after_data: Callable[[int], None] | None = None,
-                    ) -> tuple[StreamingQuery, VersionedTable, VersionedTable]:
-    """Start (or, with ``resume``, restart) the delivery ingest under ``root``: staged objects
-    plus the order-time cursor, the cursor saved after the data of each micro-batch.
-
-    ``after_data(version)`` runs between the data write and the cursor save,
-    for example to report progress."""
-    table = VersionedTable(spark, f"{root}/staging", DELIVERY_STATE, new=not resume)
+                    ) -> tuple[StreamingQuery, Callable[[], DataFrame], VersionedTable]:
+    """Start (or, with ``resume``, restart) the delivery ingest under ``root``.
+
+    Each micro-batch is upserted into staging on ``(object_id, update_ts)``,
+    rewriting only the order-month partitions it touches (a later fetch wins,
+    an older one is ignored); then the order-time cursor of batch ``n`` is saved
+    as version ``n + 1``, computed from version ``n``, so a replayed batch saves
+    the same cursor.  ``after_data(version)`` runs between the data write and
+    the cursor save.  Returns the query, a reader of the staged rows and the
+    cursor table.
+    """
+    path = f"{root}/staging"
     cursors = VersionedTable(spark, f"{root}/cursor", CURSOR_SCHEMA, new=not resume)
-
     if cursors.latest_version() is None:
         cursors.commit(cursors.read(), 0, note="empty")
 
-    def save_cursor(batch: DataFrame, version: int) -> None:
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        rows = delivery_objects(batch.where(F.col("order_ts") >= ntz(START_TS)))
+        upsert_partitions(spark, path, rows, ["object_id", "update_ts"], ["fetched_at"], delivery_partition(),
+                          f"{path}-scratch/batch={batch_id}", DELIVERY_STATE, keep_newer=True)
+        version = batch_id + 1
         if after_data is not None:
             after_data(version)
         state = cursors.read(version - 1)
         cursors.commit(advance(state, "deliveries_origin_to_stg", batch, "order_ts"), version)
 
-    query = stream_into(stream, table, merge_deliveries, f"{root}/checkpoint", on_commit=save_cursor)
-    return query, table, cursors
+    query = (
+        stream.writeStream.foreachBatch(apply)
+        .option("checkpointLocation", f"{root}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    return query, lambda: read_partitioned(spark, path, DELIVERY_STATE), cursors
 
 
 def stream_ingest_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """API delivery rows streamed into staging on ``(delivery_id, order_ts)``."""
     root = new_work_folder(spark, "stream-deliveries")
-    query, table, _ = delivery_ingest(spark, feed_stream(spark, folder, "delivery_api"), root)
+    query, staged, _ = delivery_ingest(spark, feed_stream(spark, folder, "delivery_api"), root)
     run_to_end(query)
-    return table.read().select("object_id", "update_ts", "object_value")
+    return staged().select("object_id", "update_ts", "object_value")

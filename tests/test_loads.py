@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from forkyard.plans import staging
 from forkyard.plans.checks import history_overlap_check
 from forkyard.sources.feeds import read_feed
@@ -29,6 +31,13 @@ def test_streams_equal_staging(spark, data_dir):
         staging.stg_bonus_events(spark, path))
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_delivery_stream_equals_staging(spark, data_dir, folder):
+    path = os.path.join(data_dir, folder)
+    assert rows_of_spark(ingest.stream_ingest_deliveries(spark, path)) == rows_of_spark(
+        staging.stg_deliveries(spark, path))
+
+
 def test_histories_have_no_gaps_or_overlaps(spark, data_dir):
     assert history_overlap_check(spark, os.path.join(data_dir, "odd")).count() == 0
 
