@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -139,7 +140,9 @@ def upsert_partitions(spark: SparkSession, path: str, batch: DataFrame, keys: li
         return 0
     try:
         current = spark.read.parquet(path).where(F.col("_part").isin(touched))
-    except Exception:
+    except AnalysisException as err:
+        if not _no_table_yet(err):
+            raise
         current = spark.createDataFrame([], schema).withColumn("_part", F.lit(""))
     merged = upsert(current.select(*schema.fieldNames(), "_part"), tagged, keys, [*order_by], keep_newer=keep_newer)
     merged.write.mode("overwrite").partitionBy("_part").parquet(scratch)
@@ -157,5 +160,13 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> Da
     """A table written by :func:`upsert_partitions`, without its partition column."""
     try:
         return spark.read.parquet(path).select(*schema.fieldNames())
-    except Exception:
+    except AnalysisException as err:
+        if not _no_table_yet(err):
+            raise
         return spark.createDataFrame([], schema)
+
+
+def _no_table_yet(err: AnalysisException) -> bool:
+    """True when a read failed only because nothing has been written at the path yet;
+    any other failure must not be mistaken for an empty table, or an upsert would drop rows."""
+    return err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
