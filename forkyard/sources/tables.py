@@ -84,7 +84,9 @@ class VersionedTable:
             return self._latest
         try:
             row = self.spark.read.schema(_LOG_SCHEMA).parquet(self._log()).agg(F.max("version")).first()
-        except Exception:
+        except AnalysisException as err:
+            if not _no_table_yet(err):
+                raise
             return None
         self._known = True
         self._latest = None if row is None or row[0] is None else int(row[0])
