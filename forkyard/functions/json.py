@@ -83,7 +83,7 @@ def parse_bonus_transactions(df: DataFrame, col: str = "event_value") -> DataFra
     ).withColumn(
         "_payments", F.try_variant_get(v, "$.product_payments", "array<variant>")
     )
-    is_object = v.isNotNull() & F.ltrim(text).startswith("{")
+    is_object = v.isNotNull() & F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
     reason = (
         F.when(~F.coalesce(is_object, F.lit(False)), F.lit("malformed_json"))
         .when(F.coalesce(F.col("_order_id_type"), F.lit("")) != "STRING", F.lit("missing_order_id"))

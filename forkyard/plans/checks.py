@@ -133,11 +133,12 @@ def history_overlap_check(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def reconcile(w: Warehouse) -> DataFrame:
-    facts = w.sales_lines.where(F.col("order_status") == "CLOSED").groupBy(
+def reconcile(sales: DataFrame, report: DataFrame) -> DataFrame:
+    """Daily totals of ``sales`` (facts with their orders' time and status) against those of a settlement mart."""
+    facts = sales.where(F.col("order_status") == "CLOSED").groupBy(
         F.to_date("order_ts").alias("settlement_date")
     ).agg(F.sum("total_sum").alias("facts_total"), F.sum("bonus_payment").alias("facts_bonus"))
-    mart = w.settlement_report.groupBy("settlement_date").agg(
+    mart = report.groupBy("settlement_date").agg(
         F.sum("orders_total_sum").alias("mart_total"), F.sum("orders_bonus_payment_sum").alias("mart_bonus")
     )
     j = facts.join(mart, "settlement_date", "full_outer")
@@ -157,7 +158,8 @@ def reconcile(w: Warehouse) -> DataFrame:
 
 def mart_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Daily totals of the settlement mart against the closed-order sales facts."""
-    return reconcile(warehouse(spark, folder))
+    w = warehouse(spark, folder)
+    return reconcile(w.sales_lines, w.settlement_report)
 
 
 def orders_missing_bonus_event(spark: SparkSession, folder: str) -> DataFrame:

@@ -359,7 +359,7 @@ def catch_up_outbox(spark: SparkSession, events: DataFrame, root: str, limit: in
         version += 1
         if n:
             upsert_partitions(spark, f"{root}/staging", batch, ["id"], ["event_ts"], outbox_partition(),
-                              f"{root}/scratch/run={version}", events.schema)
+                              events.schema)
             cursor = int(top)
             cursors.commit(advance(cursors.read(), "events_origin_to_stg", batch, "id", "id"), version)
         batch.unpersist()
@@ -403,7 +403,7 @@ def catch_up_documents(spark: SparkSession, docs: DataFrame, root: str, limit: i
         if n:
             envelopes = envelope(latest_per_key(batch, ["_id"], ["update_ts"]))
             upsert_partitions(spark, f"{root}/staging", envelopes, ["object_id"], ["update_ts"], part,
-                              f"{root}/scratch/run={version}", ENVELOPE)
+                              ENVELOPE)
             cursor = top
             cursors.commit(advance(cursors.read(), workflow, batch, "update_ts", "ts"), version)
         batch.unpersist()

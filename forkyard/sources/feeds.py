@@ -17,23 +17,14 @@ def feed_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer input splits than the cluster has cores.
+def read_feed(spark: SparkSession, folder: str, name: str, partitions: int | None = None) -> DataFrame:
+    """One feed of ``folder`` with its declared schema.
 
-    Exports often arrive as one large file with a single row group, which
-    Spark reads in one task; the parsing and exploding that follow would then
-    run on one core.  A round-robin repartition fixes that.  Inputs with
-    enough splits (any large table) are returned unchanged, without a shuffle.
+    ``partitions`` deals the rows out anew, which helps where one unsplittable file
+    feeds heavy parsing; by default the scan's own splits are kept, at any size.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One feed of ``folder`` with its declared schema."""
-    return spread(spark.read.schema(FEEDS[name]).parquet(feed_path(folder, name)))
+    feed = spark.read.schema(FEEDS[name]).parquet(feed_path(folder, name))
+    return feed.repartition(partitions) if partitions else feed
 
 
 def read_json_export(spark: SparkSession, path: str, name: str, mode: str = "FAILFAST") -> DataFrame:
@@ -43,7 +34,7 @@ def read_json_export(spark: SparkSession, path: str, name: str, mode: str = "FAI
     ``FAILFAST`` stops on a malformed line instead of silently yielding NULLs;
     pass ``PERMISSIVE`` to keep going.
     """
-    return spread(
+    return (
         spark.read.schema(FEEDS[name])
         .option("mode", mode)
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")

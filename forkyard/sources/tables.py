@@ -23,15 +23,16 @@ from pyspark.sql import types as T
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, or the warehouse folder."""
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        try:
-            base = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            base = None
-    if not base:
+    """The cluster's shared checkpoint folder.
+
+    Only a local session may do without one: it then uses the SQL warehouse folder,
+    which on a cluster could be a disk that other machines do not see.
+    """
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not base and spark.sparkContext.master.split("[")[0] == "local":
         base = spark.conf.get("spark.sql.warehouse.dir")
+    if not base:
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
     return base.rstrip("/")
 
 
@@ -117,19 +118,40 @@ class VersionedTable:
         return rows
 
 
+_PARTITION_LOG = "version long, _run string, _part string"
+
+#: Files into which each rewritten partition is spread.
+FILES_PER_PARTITION = 8
+
+
+def _current_partitions(spark: SparkSession, path: str) -> DataFrame:
+    """The run that last committed each partition: ``_part``, ``_run``, ``version``."""
+    try:
+        log = spark.read.schema(_PARTITION_LOG).parquet(f"{path}/log")
+    except AnalysisException as err:
+        if not _no_table_yet(err):
+            raise
+        log = spark.createDataFrame([], _PARTITION_LOG)
+    return log.groupBy("_part").agg(F.max_by("_run", "version").alias("_run"), F.max("version").alias("version"))
+
+
+def _commit_partitions(run: DataFrame, path: str) -> None:
+    """Make a run's partitions the current ones: a single file, which appears whole or not at all."""
+    run.coalesce(1).write.mode("append").parquet(f"{path}/log")
+
 
 def upsert_partitions(spark: SparkSession, path: str, batch: DataFrame, keys: list[str], order_by: list[str],
-                      partition: Column, scratch: str, schema: T.StructType, keep_newer: bool = False) -> int:
-    """Upsert ``batch`` into the parquet table at ``path``, rewriting only the partitions it touches.
+                      partition: Column, schema: T.StructType, keep_newer: bool = False) -> int:
+    """Upsert ``batch`` into the table at ``path``, rewriting only the partitions it touches.
 
     The table is partitioned by ``partition``, an expression of attributes that
     never change for a key (an id range, the month of an order), so all rows of
-    a key live in one partition.  The touched partitions are merged into
-    ``scratch`` first and then swapped in with a dynamic partition overwrite;
-    untouched partitions are never read or written.  If the swap is cut short,
-    rerunning the same batch gives the same table, because the merge keeps the
-    latest row per key.  ``keep_newer`` keeps a stored row that is newer than the
-    batch's.  Returns the number of partitions rewritten.
+    a key live in one partition.  Touched partitions are merged into a new folder
+    for this run, and one small log file then makes them the current ones.  No
+    stored file is ever replaced: if a run stops at any point, readers keep seeing
+    the last committed rows, and running the batch again gives the same table.
+    ``keep_newer`` keeps a stored row that is newer than the batch's.  One writer at
+    a time may use a table.  Returns the number of partitions rewritten.
     """
     from forkyard.operators.merge import upsert
 
@@ -137,35 +159,39 @@ def upsert_partitions(spark: SparkSession, path: str, batch: DataFrame, keys: li
     # infers a number and renames a directory (064 would come back as 64).
     part = F.concat(F.lit("p"), F.coalesce(partition.cast("string"), F.lit("")))
     tagged = batch.select(*schema.fieldNames()).withColumn("_part", part)
-    touched = [r[0] for r in tagged.select("_part").distinct().collect()]
-    if not touched:
-        return 0
+    touched = tagged.select("_part").distinct()
+    current = _read_current(spark, path, schema).join(touched, "_part", "left_semi")
+    merged = upsert(current.select(*schema.fieldNames(), "_part"), tagged, keys, [*order_by], keep_newer=keep_newer)
+    version = (_current_partitions(spark, path).agg(F.max("version")).first()[0] or 0) + 1
+    run = uuid.uuid4().hex
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(FILES_PER_PARTITION))
+    merged.repartition("_part", bucket).write.partitionBy("_part").parquet(f"{path}/data/_run={run}")
     try:
-        current = spark.read.parquet(path).where(F.col("_part").isin(touched))
-    except AnalysisException as err:
+        written = spark.read.parquet(f"{path}/data/_run={run}").select("_part").distinct()
+    except AnalysisException as err:  # an empty batch writes no partition
         if not _no_table_yet(err):
             raise
-        current = spark.createDataFrame([], schema).withColumn("_part", F.lit(""))
-    merged = upsert(current.select(*schema.fieldNames(), "_part"), tagged, keys, [*order_by], keep_newer=keep_newer)
-    merged.write.mode("overwrite").partitionBy("_part").parquet(scratch)
-    (
-        spark.read.parquet(scratch)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("_part")
-        .parquet(path)
-    )
-    return len(touched)
+        return 0
+    entries = written.select(F.lit(version).cast("long").alias("version"), F.lit(run).alias("_run"), "_part")
+    rewritten = entries.count()
+    _commit_partitions(entries, path)
+    return rewritten
 
 
-def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A table written by :func:`upsert_partitions`, without its partition column."""
+def _read_current(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    current = _current_partitions(spark, path).select("_run", "_part")
     try:
-        return spark.read.parquet(path).select(*schema.fieldNames())
+        stored = spark.read.option("basePath", f"{path}/data").parquet(f"{path}/data")
     except AnalysisException as err:
         if not _no_table_yet(err):
             raise
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], schema).withColumn("_part", F.lit(""))
+    return stored.join(current, ["_run", "_part"], "left_semi").select(*schema.fieldNames(), "_part")
+
+
+def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The committed rows of a table written by :func:`upsert_partitions`, without its partition column."""
+    return _read_current(spark, path, schema).drop("_part")
 
 
 def _no_table_yet(err: AnalysisException) -> bool:

@@ -33,12 +33,14 @@ from forkyard.sources.tables import VersionedTable, new_work_folder, read_partit
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-def feed_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
-    """A feed of ``folder`` as a stream of its parquet files, with the declared schema."""
-    reader = spark.readStream.schema(FEEDS[name]).option("pathGlobFilter", f"{name}.parquet")
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+def feed_stream(spark: SparkSession, folder: str, name: str, max_files: int = 1000) -> DataFrame:
+    """A feed of ``folder`` as a stream of its parquet files, with the declared schema.
+
+    The feed may be one file or a folder of part files; the pattern in the path finds both.
+    ``max_files`` bounds a micro-batch, so the first one does not take in the whole history.
+    """
+    reader = spark.readStream.schema(FEEDS[name]).option("maxFilesPerTrigger", max_files)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parque[t]")
 
 
 def stream_into(stream: DataFrame, table: VersionedTable, merge: Merge, checkpoint: str,
@@ -79,8 +81,7 @@ def stream_into_partitions(stream: DataFrame, path: str, schema: T.StructType, k
     spark = stream.sparkSession
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitions(spark, path, prepare(batch), keys, order_by, partition,
-                          f"{path}-scratch/batch={batch_id}", schema, keep_newer=keep_newer)
+        upsert_partitions(spark, path, prepare(batch), keys, order_by, partition, schema, keep_newer=keep_newer)
 
     return (
         stream.writeStream.foreachBatch(apply)
@@ -152,7 +153,7 @@ def delivery_ingest(spark: SparkSession, stream: DataFrame, root: str, resume: b
     def apply(batch: DataFrame, batch_id: int) -> None:
         rows = delivery_objects(batch.where(F.col("order_ts") >= ntz(START_TS)))
         upsert_partitions(spark, path, rows, ["object_id", "update_ts"], ["fetched_at"], delivery_partition(),
-                          f"{path}-scratch/batch={batch_id}", DELIVERY_STATE, keep_newer=True)
+                          DELIVERY_STATE, keep_newer=True)
         version = batch_id + 1
         if after_data is not None:
             after_data(version)

@@ -55,3 +55,46 @@ def test_duplicate_mart_keys_fail_the_load(spark, built):
     doubled = w.settlement_report.unionByName(w.settlement_report.limit(1))
     with pytest.raises(RuleViolation):
         writer.write("settlement_report", doubled)
+
+
+def test_marts_follow_stored_facts_after_a_correction(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from forkyard.plans.checks import reconcile
+    from forkyard.plans.warehouse import sales_with_orders
+
+    feeds = Feeds.from_folder(spark, os.path.join(data_dir, "sf0.001"))
+    first, second = (new_work_folder(spark, "test-correction") for _ in range(2))
+    build_warehouse(spark, feeds, first)
+    # Made up for the test: every order is sent again a year later with doubled prices.
+    doubled = F.transform("order_items", lambda i: i.withField("price", (i["price"] * 2).cast("decimal(14,2)")))
+    later = feeds.order_docs.withColumns(
+        {"order_items": doubled, "update_ts": F.col("update_ts") + F.expr("interval 1 year")}
+    )
+    refresh_warehouse(spark, feeds.replace(order_docs=feeds.order_docs.unionByName(later)), second, first)
+    fact, orders, mart, totals = (
+        spark.read.parquet(f"{second}/{name}")
+        for name in ("fct_product_sales", "dim_orders", "settlement_report", "order_totals")
+    )
+    days = reconcile(sales_with_orders(fact, orders), mart)
+    assert days.count() and not days.where("difference <> 0").count()
+    assert fact.agg(F.sum("total_sum")).first()[0] == totals.agg(F.sum("orders_total_sum")).first()[0]
+    raised = mart.withColumn("orders_total_sum", F.col("orders_total_sum") + 1)
+    assert reconcile(sales_with_orders(fact, orders), raised).where("difference <> 0").count()
+
+
+def test_negative_product_price_stops_the_load(spark):
+    writer = WarehouseWriter(spark, None, new_work_folder(spark, "test-price"))
+    products = spark.createDataFrame([("p", -5.0)], "product_id string, product_price double")
+    with pytest.raises(RuleViolation):
+        writer.write("product_versions", products)
+
+
+def test_events_may_start_with_any_json_white_space(spark):
+    from forkyard.functions.json import parse_bonus_transactions
+
+    # Made-up event values.
+    value = '{"order_id": "a", "product_payments": []}'
+    rows = spark.createDataFrame([(start + value,) for start in ("", " ", "\n", "\t\r\n")] + [("\n[1]",)], "event_value string")
+    reasons = [r["reason"] for r in parse_bonus_transactions(rows).collect()]
+    assert reasons == [None] * 4 + ["malformed_json"]

@@ -68,8 +68,53 @@ def test_partitioned_upsert_equals_plain_upsert(spark):
                                    + [(31, "old", dt.datetime(2023, 1, 1))], schema)
     root = new_work_folder(spark, "test-partitioned")
     part = F.floor(F.col("k") / 10).cast("bigint")
-    touched = [upsert_partitions(spark, f"{root}/t", b, ["k"], ["ts"], part, f"{root}/s{i}", first.schema)
-               for i, b in enumerate([first, second])]
+    touched = [upsert_partitions(spark, f"{root}/t", b, ["k"], ["ts"], part, first.schema)
+               for b in (first, second)]
     assert touched == [4, 2]
     want = upsert(upsert(first.limit(0), first, ["k"], ["ts"]), second, ["k"], ["ts"])
     assert rows_of_spark(read_partitioned(spark, f"{root}/t", first.schema)) == rows_of_spark(want)
+
+
+@pytest.mark.parametrize("stopped_before", ["_commit_partitions"])
+def test_stopped_upsert_keeps_stored_rows(spark, monkeypatch, stopped_before):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from forkyard.sources import tables
+
+    schema = "k bigint, v string, ts timestamp_ntz"
+    first = spark.createDataFrame([(i, "a", dt.datetime(2024, 1, 1)) for i in range(10)], schema)
+    second = spark.createDataFrame([(3, "b", dt.datetime(2024, 1, 2))], schema)
+    path = f"{new_work_folder(spark, 'test-stopped')}/t"
+    part = F.floor(F.col("k") / 100)
+
+    def load(batch):
+        return tables.upsert_partitions(spark, path, batch, ["k"], ["ts"], part, first.schema)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    load(first)
+    with monkeypatch.context() as patched:
+        patched.setattr(tables, stopped_before, stop)
+        with pytest.raises(RuntimeError):
+            load(second)
+    assert rows_of_spark(read_partitioned(spark, path, first.schema)) == rows_of_spark(first)
+    load(second)
+    load(second)  # running the batch once more changes nothing
+    want = first.where("k <> 3").unionByName(second)
+    assert rows_of_spark(read_partitioned(spark, path, first.schema)) == rows_of_spark(want)
+
+
+def test_feed_stored_as_folder_streams_like_one_file(spark, data_dir):
+    import os
+
+    from forkyard.sources.feeds import read_feed
+    from forkyard.streaming.ingest import stream_ingest_bonus_events
+
+    folder = os.path.join(data_dir, "sf0.001")
+    parts = new_work_folder(spark, "test-parts")
+    read_feed(spark, folder, "bonus_events").repartition(5).write.parquet(f"{parts}/bonus_events.parquet")
+    one, many = (rows_of_spark(stream_ingest_bonus_events(spark, where)) for where in (folder, parts))
+    assert one and one == many
