@@ -11,7 +11,6 @@ vocabulary and puts their bytes together in order.
 from __future__ import annotations
 
 import base64
-from collections import ChainMap
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -24,13 +23,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from forkyard.llm.arrow import slices, texts
-from forkyard.llm.words import BEFORE_WORD, LONGEST_REMEMBERED, STARTS_WORD
+from forkyard.llm.words import PartCache
 
 #: How a text is split into words before contracting: contractions, letters, numbers, others, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Distinct runs of words that one Python worker remembers; about 250 bytes each.
-REMEMBERED = 800_000
+REMEMBERED = 600_000
 #: Bytes of new words contracted by one recursive query, which keeps the rows of every round.
 BYTES_AT_ONCE = 200_000
 
@@ -134,8 +133,7 @@ class RecursiveBpe:
         ranks = read_ranks(path)
         self.split = regex.compile(split)
         self.of_byte = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
-        self.remembered = remembered
-        self.known: dict[str, bytes] = {}
+        self.parts = PartCache(self._encode_parts, remembered)
         # One thread and little memory: the task has one core, and the query works on small batches.
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "256MB"})
         tokens = pa.table(
@@ -170,8 +168,8 @@ class RecursiveBpe:
             ids[word] = values[a:b]
         return ids
 
-    def _learn(self, parts: list[str]) -> dict[str, bytes]:
-        """Encode distinct runs of words, many at a time."""
+    def _encode_parts(self, parts: list[str]) -> list[bytes]:
+        """Ids of each run of words, many at a time."""
         words = [[word.encode() for word in self.split.findall(part)] for part in parts]
         distinct = sorted({word for run in words for word in run}, key=len)
         ids: dict[bytes, bytes] = {}
@@ -183,28 +181,12 @@ class RecursiveBpe:
             if size >= BYTES_AT_ONCE or turns_long or i + 1 == len(distinct):
                 ids.update(zip(batch, self._contract(batch, CONTRACT if len(word) < LONG_WORD else CONTRACT_LONG)))
                 batch, size = [], 0
-        return {part: b"".join(map(ids.__getitem__, run)) for part, run in zip(parts, words)}
+        return [b"".join(map(ids.__getitem__, run)) for run in words]
 
     def encode(self, batch: list[str]) -> list[bytes]:
         """Ids of every text, as little-endian integers of 32 bits."""
-        if len(self.known) > self.remembered:
-            self.known.clear()
-        known = self.known
-        runs = [text.split(" ") for text in batch]
-        firsts = [run.pop(0) for run in runs]
-        new = set().union(*runs) - known.keys()
-        if odd := {part for part in new if not STARTS_WORD.match(part)}:  # cut again, only before words
-            for i, run in enumerate(runs):
-                if not odd.isdisjoint(run):
-                    firsts[i], *runs[i] = BEFORE_WORD.split(batch[i])
-            new = set().union(*runs) - known.keys()
-        new = list(new)
-        learnt = self._learn([*firsts, *(" " + part for part in new)])
-        long = {}
-        for part in new:
-            (known if len(part) <= LONGEST_REMEMBERED else long)[part] = learnt[" " + part]
-        found = ChainMap(known, long) if long else known
-        return [learnt[first] + b"".join(map(found.__getitem__, run)) for first, run in zip(firsts, runs)]
+        firsts, runs, ids = self.parts.look_up(batch)
+        return [first + b"".join(map(ids.__getitem__, run)) for first, run in zip(firsts, runs)]
 
     def decode(self, tokens: pa.ListArray) -> list[bytes]:
         """The bytes of each list of ids; an id outside the vocabulary is an error."""

@@ -180,8 +180,8 @@ def tokenised_pieces(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_
         tokens = text_tokenizer(tokenizer)
         for batch in slices(batches):
             row, piece, start, length, checksum = [], [], [], [], []
-            for i, text in enumerate(texts(batch.column(1))):
-                ids = memoryview(tokens.encode(text) + end)
+            for i, found in enumerate(tokens.encode(texts(batch.column(1)))):
+                ids = memoryview(found + end)
                 total = len(ids) // 4
                 bounds = [0, *range(total % capacity or capacity, total + 1, capacity)] if total else [0]
                 for n, (a, b) in enumerate(zip(bounds, bounds[1:])):

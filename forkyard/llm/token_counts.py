@@ -34,7 +34,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
                 [
                     batch.column(0),
                     pa.array([len(text.encode()) for text in found], pa.int64()),
-                    pa.array([tokens.count(text) for text in found], pa.int64()),
+                    pa.array(tokens.count(found), pa.int64()),
                 ],
                 names=["id", "n_bytes", "n_tokens"],
             )

@@ -55,7 +55,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
         tokens = text_tokenizer(tokenizer)
         before = 0
         for batch in slices(batches):
-            ids = [tokens.encode(text) + end for text in texts(batch.column(2))]
+            ids = [found + end for found in tokens.encode(texts(batch.column(2)))]
             lengths = np.array([len(x) // 4 for x in ids], np.int64)
             bounds = np.concatenate([[0], np.cumsum(lengths)])
             values = pa.array(np.frombuffer(b"".join(ids), "<i4"))
@@ -93,7 +93,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     parts = files.groupBy("part").agg(F.sum("n_tokens").alias("ids"))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # a row per part, not per document
     offsets = parts.select("part", F.coalesce(F.sum("ids").over(earlier), F.lit(0)).alias("before"))
-    return files.join(offsets, "part").select(
+    return files.join(F.broadcast(offsets), "part").select(
         "doc_id", (F.col("before") + F.col("start_in_part")).alias("start"), "n_tokens", "tokens"
     )
 

@@ -10,8 +10,8 @@ from __future__ import annotations
 
 import json
 import re
-from collections import Counter
-from collections.abc import Callable
+from collections import ChainMap, Counter
+from collections.abc import Callable, Mapping
 from functools import lru_cache
 
 import numpy as np
@@ -19,36 +19,47 @@ from tokenizers import Tokenizer
 
 #: A character before which a space may be cut: no white space of any kind, no control or format character.
 _WORD_START = r"[^\s\x00-\x20\x7f-\xa0\u1680\u180e\u2000-\u200f\u2028-\u202f\u205f-\u206f\u3000\ufeff]"
-STARTS_WORD = re.compile(_WORD_START)
-BEFORE_WORD = re.compile(f" (?={_WORD_START})")
+_STARTS_WORD = re.compile(_WORD_START)
+_BEFORE_WORD = re.compile(f" (?={_WORD_START})")
 
 #: Distinct parts that one Python worker remembers; about 250 bytes each.
-REMEMBERED = 500_000
+REMEMBERED = 1_000_000
 #: Longer parts are rare and are not remembered.
 LONGEST_REMEMBERED = 100
+#: Parts that the library gets at a time.
+PARTS_AT_ONCE = 4000
 
 
-class _OddSpacing(Exception):
-    """A part that does not start a word, so the plain split at spaces cut too often."""
+class PartCache:
+    """What ``compute`` makes of the parts of texts, once for each distinct part.
 
+    ``compute`` gets a list of parts, each with the space before it, and returns a value
+    for each.  When more than ``remembered`` parts are known, all are forgotten.
+    """
 
-class PartCache(dict):
-    """Maps the text after a space to what ``compute`` makes of it with its space; forgets all when full."""
-
-    def __init__(self, compute: Callable[[str], object], limit: int = REMEMBERED):
-        super().__init__()
+    def __init__(self, compute: Callable[[list[str]], list], remembered: int = REMEMBERED):
         self.compute = compute
-        self.limit = limit
-
-    def __missing__(self, part: str) -> object:
-        if not STARTS_WORD.match(part):
-            raise _OddSpacing
-        value = self.compute(" " + part)
-        if len(part) <= LONGEST_REMEMBERED:
-            if len(self) >= self.limit:
-                self.clear()
-            self[part] = value
-        return value
+        self.remembered = remembered
+        self.known: dict[str, object] = {}
+
+    def look_up(self, batch: list[str]) -> tuple[list, list[list[str]], Mapping[str, object]]:
+        """For each text, the value of what comes before its first cut and its other parts; and their values."""
+        known = self.known
+        if len(known) > self.remembered:
+            known.clear()
+        runs = [text.split(" ") for text in batch]
+        firsts = [run.pop(0) for run in runs]
+        new = set().union(*runs) - known.keys()
+        if odd := {part for part in new if not _STARTS_WORD.match(part)}:  # cut again, only before words
+            for i, run in enumerate(runs):
+                if not odd.isdisjoint(run):
+                    firsts[i], *runs[i] = _BEFORE_WORD.split(batch[i])
+            new = set().union(*runs) - known.keys()
+        values = self.compute([*firsts, *(" " + part for part in new)])
+        long = {}
+        for part, value in zip(new, values[len(firsts) :]):
+            (known if len(part) <= LONGEST_REMEMBERED else long)[part] = value
+        return values[: len(firsts)], runs, ChainMap(known, long) if long else known
 
 
 class TextTokenizer:
@@ -68,41 +79,54 @@ class TextTokenizer:
             and not splitter.get("add_prefix_space")
         )
         self.special = [token["content"] for token in spec["added_tokens"]]
-        self._ids = PartCache(self._encode, remembered)
-        self._counts = PartCache(self._count, remembered)
+        self.line_end = self._encode("\n")
+        self._ids = PartCache(self._encode_parts, remembered)
+        self._counts = PartCache(lambda parts: [len(ids) // 4 for ids in self._encode_parts(parts)], remembered)
 
     def _encode(self, text: str) -> bytes:
         return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _count(self, text: str) -> int:
-        return len(self.library.encode(text, add_special_tokens=False).ids)
+    def _encode_parts(self, parts: list[str]) -> list[bytes]:
+        """Ids of each part.
+
+        A line end between two parts is a token of its own.  So parts without white space
+        inside go to the library together, and the ids are cut at the line ends.
+        """
+        found = {part: None for part in parts}
+        plain = [part for part in found if part and part.isprintable() and " " not in part[1:]]
+        if len(self.line_end) == 4:
+            line_end = int.from_bytes(self.line_end, "little")
+            for start in range(0, len(plain), PARTS_AT_ONCE):
+                group = plain[start : start + PARTS_AT_ONCE]
+                joined = self.library.encode_batch_fast(["\n".join(group)], add_special_tokens=False)[0]
+                ids = np.array(joined.ids, "<u4")
+                ends = np.flatnonzero(ids == line_end)
+                if len(ends) == len(group) - 1:
+                    packed = ids.tobytes()
+                    bounds = zip([0, *(4 * ends + 4).tolist()], [*(4 * ends).tolist(), len(packed)])
+                    found.update((part, packed[a:b]) for part, (a, b) in zip(group, bounds))
+        return [self._encode(part) if found[part] is None else found[part] for part in parts]
 
     def _whole(self, text: str) -> bool:
         return not self.by_parts or any(token in text for token in self.special)
 
-    def encode(self, text: str) -> bytes:
-        """The text's token ids as little-endian unsigned 32-bit integers."""
-        if self._whole(text):
-            return self._encode(text)
-        first, *parts = text.split(" ")
-        try:
-            ids = b"".join(map(self._ids.__getitem__, parts))
-        except _OddSpacing:
-            first, *parts = BEFORE_WORD.split(text)
-            ids = b"".join(map(self._ids.__getitem__, parts))
-        return self._encode(first) + ids if first else ids
-
-    def count(self, text: str) -> int:
-        """The number of token ids: pieces of each distinct part, times how often the text has it."""
-        if self._whole(text):
-            return self._count(text)
-        first, *parts = text.split(" ")
-        try:
-            pieces = sum(times * self._counts[part] for part, times in Counter(parts).items())
-        except _OddSpacing:
-            first, *parts = BEFORE_WORD.split(text)
-            pieces = sum(times * self._counts[part] for part, times in Counter(parts).items())
-        return pieces + self._count(first) if first else pieces
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Each text's token ids as little-endian unsigned 32-bit integers."""
+        whole = {i: self._encode(text) for i, text in enumerate(texts) if self._whole(text)}
+        firsts, runs, ids = self._ids.look_up(["" if i in whole else text for i, text in enumerate(texts)])
+        return [
+            whole[i] if i in whole else first + b"".join(map(ids.__getitem__, run))
+            for i, (first, run) in enumerate(zip(firsts, runs))
+        ]
+
+    def count(self, texts: list[str]) -> list[int]:
+        """Each text's number of tokens: the pieces of each distinct part, times how often the text has it."""
+        whole = {i: len(self._encode(text)) // 4 for i, text in enumerate(texts) if self._whole(text)}
+        firsts, runs, pieces = self._counts.look_up(["" if i in whole else text for i, text in enumerate(texts)])
+        return [
+            whole[i] if i in whole else first + sum(times * pieces[part] for part, times in Counter(run).items())
+            for i, (first, run) in enumerate(zip(firsts, runs))
+        ]
 
 
 @lru_cache(maxsize=2)
