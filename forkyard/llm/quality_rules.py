@@ -196,16 +196,16 @@ def judge(docs: DataFrame, rules: Rules = Rules(), text_col: str = "text", lang_
             ).alias("base_failed"),
         )
 
-    far = (F.coalesce("quality.character_distance", F.lit(0.0)) > rules.max_character_distance) | (
-        F.coalesce("quality.word_distance", F.lit(0.0)) > rules.max_word_distance
-    )
+    def finish(found: Column) -> Column:
+        far = (F.coalesce(found["character_distance"], F.lit(0.0)) > rules.max_character_distance) | (
+            F.coalesce(found["word_distance"], F.lit(0.0)) > rules.max_word_distance
+        )
+        repeated = _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long")
+        return found.withField("n_dup_lines", repeated).withField("kept", ~found["base_failed"] & ~far)
+
+    # Each step names the column once, so a filter on the verdict does not compute it again.
     found = found.withColumn("quality", _let(F.col("quality"), verdict))
-    return found.withColumn(
-        "quality",
-        F.col("quality")
-        .withField("n_dup_lines", _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"))
-        .withField("kept", ~F.col("quality.base_failed") & ~far),
-    )
+    return found.withColumn("quality", _let(F.col("quality"), finish))
 
 
 def keep_good(docs: DataFrame, rules: Rules = Rules(), text_col: str = "text", lang_col: str = "lang") -> DataFrame:

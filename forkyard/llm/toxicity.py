@@ -101,11 +101,11 @@ def _forward_backward(scores: np.ndarray, start: float, transition: np.ndarray)
 
 def fit(documents: list[tuple[str, int]], rounds: int = 80, rate: float = 0.5, decay: float = 1e-5) -> ToxicModel:
     """Fit the field to texts with labels (1: toxic) by gradient ascent on the likelihood of their word labels."""
-    known = {}
+    known: dict[str, tuple[list[str], list[int]]] = {}  # shared by all places of a word
 
-    def of(word: str) -> list[str]:
+    def of(word: str) -> tuple[list[str], list[int]]:
         if word not in known:
-            known[word] = features(word)
+            known[word] = features(word), _buckets(word)
         return known[word]
 
     split = {text: text.split() for text, _ in documents}
@@ -118,9 +118,9 @@ def fit(documents: list[tuple[str, int]], rounds: int = 80, rate: float = 0.5, d
         words = split[text]
         for start in range(0, len(words), SEQUENCE):
             part = words[start : start + SEQUENCE]
-            marks = [int(label == 1 and not telling.isdisjoint(of(word))) for word in part]
+            marks = [int(label == 1 and not telling.isdisjoint(of(word)[0])) for word in part]
             if any(marks) or (label == 0 and (start // SEQUENCE + number) % 4 == 0):
-                rows.append([_buckets(word) for word in part] + [[BUCKETS] * 3] * (SEQUENCE - len(part)))
+                rows.append([of(word)[1] for word in part] + [[BUCKETS] * 3] * (SEQUENCE - len(part)))
                 labels.append(marks + [0] * (SEQUENCE - len(part)))
     weights, start, transition = np.zeros(BUCKETS + 1), -4.0, np.array([[0.0, -4.0], [0.0, -2.0]])
     if not telling:
