@@ -342,16 +342,26 @@ def outbox_partition() -> Column:
     return F.floor(F.col("id") / F.lit(OUTBOX_IDS_PER_PARTITION)).cast("bigint")
 
 
-def catch_up_outbox(spark: SparkSession, events: DataFrame, root: str, limit: int = 15_000) -> list[RunReport]:
+def saved_cursor(cursors: VersionedTable, workflow: str, column: str, start):
+    """The value that the last finished load saved for ``workflow``, or ``start``."""
+    row = cursors.read().where(F.col("workflow_key") == workflow).select(column).first()
+    return start if row is None or row[0] is None else row[0]
+
+
+def catch_up_outbox(spark: SparkSession, events: DataFrame, root: str, limit: int = 15_000,
+                    resume: bool = False) -> list[RunReport]:
     """Load the outbox in capped runs until a run loads nothing.
 
+    With ``resume``, go on from the cursor that an earlier call saved under ``root``.
+
     Each run upserts its batch into the staging table at ``root``/staging,
     rewriting only the id-range partitions the batch touches, and only then
     saves the cursor at ``root``/cursor; the final empty run is reported and
     keeps the cursor.
     """
-    cursors = VersionedTable(spark, f"{root}/cursor", CURSOR_SCHEMA, new=True)
-    cursor, version, reports = START_ID, 0, []
+    cursors = VersionedTable(spark, f"{root}/cursor", CURSOR_SCHEMA, new=not resume)
+    cursor = saved_cursor(cursors, "events_origin_to_stg", "last_loaded_id", START_ID)
+    version, reports = cursors.latest_version() or 0, []
     while True:
         batch = after_id(events, "id", cursor, limit).cache()
         stats = batch.agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("m")).first()
@@ -363,7 +373,7 @@ def catch_up_outbox(spark: SparkSession, events: DataFrame, root: str, limit: in
             cursor = int(top)
             cursors.commit(advance(cursors.read(), "events_origin_to_stg", batch, "id", "id"), version)
         batch.unpersist()
-        reports.append(RunReport(version, n, cursor))
+        reports.append(RunReport(len(reports) + 1, n, cursor))
         if n == 0:
             return reports
 
@@ -383,18 +393,20 @@ def id_prefix_partition(chars: int = 3) -> Column:
 
 def catch_up_documents(spark: SparkSession, docs: DataFrame, root: str, limit: int = 10_000,
                        workflow: str = "ordersystem_orders_origin_to_stg",
-                       partition: Column | None = None) -> list[RunReport]:
+                       partition: Column | None = None, resume: bool = False) -> list[RunReport]:
     """Load documents in capped runs after a timestamp cursor until a run reads nothing.
 
     A batch is extended through every row tied at its edge, so no tie is ever
     split; the cursor becomes the batch's largest ``update_ts``.  Each run
     upserts into the staging table at ``root``/staging, rewriting only the
     partitions its documents fall in (by ``partition``, an id prefix by
-    default), and only then saves the cursor.
+    default), and only then saves the cursor.  With ``resume``, go on from the
+    cursor that an earlier call saved under ``root``.
     """
     part = id_prefix_partition() if partition is None else partition
-    cursors = VersionedTable(spark, f"{root}/cursor", CURSOR_SCHEMA, new=True)
-    cursor, version, reports = START_TS, 0, []
+    cursors = VersionedTable(spark, f"{root}/cursor", CURSOR_SCHEMA, new=not resume)
+    cursor = saved_cursor(cursors, workflow, "last_loaded_ts", START_TS)
+    version, reports = cursors.latest_version() or 0, []
     while True:
         batch = after_timestamp(docs, "update_ts", cursor, limit).cache()
         stats = batch.agg(F.count(F.lit(1)).alias("n"), F.max("update_ts").alias("m")).first()
@@ -407,7 +419,7 @@ def catch_up_documents(spark: SparkSession, docs: DataFrame, root: str, limit: i
             cursor = top
             cursors.commit(advance(cursors.read(), workflow, batch, "update_ts", "ts"), version)
         batch.unpersist()
-        reports.append(RunReport(version, n, cursor))
+        reports.append(RunReport(len(reports) + 1, n, cursor))
         if n == 0:
             return reports
 
