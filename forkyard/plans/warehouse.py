@@ -363,41 +363,30 @@ class Warehouse:
 
     # -------------------------------------------------------------------- facts
 
-    @cached_property
-    def bonus_payments(self) -> DataFrame:
-        """Payment entries of usable loyalty transactions with their 0-based position."""
-        t = self.usable_transactions.select(
-            "event_id", "order_id", "order_date", F.posexplode("product_payments").alias("pay_pos", "pay")
-        )
-        return t.select(
-            "event_id", "order_id", "order_date", "pay_pos",
-            F.col("pay.product_id").alias("product_id"),
-            F.col("pay.bonus_payment").alias("bonus_payment"),
-            F.col("pay.bonus_grant").alias("bonus_grant"),
-        )
-
     @cached_property
     def matched_payments(self) -> DataFrame:
         """One payment per (order, product): order id, product id and order-date text equal;
         lowest event id, then item position, then payment position wins."""
-        items = self.order_items.select(
-            "order_id", "item_pos", "product_id", "quantity", "price", "restaurant_id", "order_ts",
+        orders = self.latest_orders.select(
+            F.col("_id").alias("order_id"), "restaurant_id", "order_ts", "order_items",
             second_text("order_ts").alias("order_date"),
         )
-        pays = self.bonus_payments.select(
-            F.col("order_id").alias("p_order_id"), F.col("product_id").alias("p_product_id"),
-            F.col("order_date").alias("p_order_date"), "event_id", "pay_pos", "bonus_payment", "bonus_grant",
+        events = self.usable_transactions.select("event_id", "order_id", "order_date", "product_payments")
+        # Orders meet their events whole; items and payments are compared inside the joined row.
+        both = orders.join(events, ["order_id", "order_date"])
+        items = both.select("*", F.posexplode("order_items").alias("item_pos", "item")).drop("order_items")
+        pairs = items.select("*", F.posexplode("product_payments").alias("pay_pos", "pay")).where(
+            F.col("item.id") == F.col("pay.product_id")
         )
-        cond = (
-            (items["order_id"] == pays["p_order_id"])
-            & (items["product_id"] == pays["p_product_id"])
-            & (items["order_date"] == pays["p_order_date"])
+        rows = pairs.select(
+            "order_id", "order_date", F.col("item.id").alias("product_id"), "event_id", "item_pos", "pay_pos",
+            F.col("item.quantity").alias("quantity"), F.col("item.price").alias("price"),
+            F.col("pay.bonus_payment").alias("bonus_payment"), F.col("pay.bonus_grant").alias("bonus_grant"),
+            "restaurant_id", "order_ts",
         )
-        pairs = items.join(pays, cond, "inner").select(
-            "order_id", "product_id", "event_id", "item_pos", "pay_pos", "quantity", "price",
-            "bonus_payment", "bonus_grant", "restaurant_id", "order_ts",
-        )
-        return first_per_key(pairs, ["order_id", "product_id"], ["event_id", "item_pos", "pay_pos"])
+        # An order has one date, so keeping it in the key changes no group and saves a shuffle.
+        keys = ["order_id", "order_date", "product_id"]
+        return first_per_key(rows, keys, ["event_id", "item_pos", "pay_pos"]).drop("order_date")
 
     @cached_property
     def sales_lines(self) -> DataFrame:
@@ -438,10 +427,15 @@ class Warehouse:
 
     @cached_property
     def fct_order_deliveries(self) -> DataFrame:
+        return self.delivered_orders.select("delivery_key", "order_key", "tip_sum", "rate")
+
+    @cached_property
+    def delivered_orders(self) -> DataFrame:
+        """The delivery fact with the courier and time of each delivery."""
         d = self.delivery_fact_rows.where(F.col("rate").isNotNull() & F.col("tip_sum").isNotNull())
         return d.select(
-            F.col("delivery_id").alias("delivery_key"), F.col("order_id").alias("order_key"),
-            "tip_sum", F.col("rate").cast(RATE).alias("rate"),
+            F.col("delivery_id").alias("delivery_key"), F.col("order_id").alias("order_key"), "courier_id",
+            "courier_name", "delivery_ts", F.col("rate").cast(RATE).alias("rate"), "tip_sum",
         )
 
     @cached_property
@@ -479,13 +473,7 @@ class Warehouse:
     @cached_property
     def ledger_rows(self) -> DataFrame:
         """Delivered orders that have sales: one row per (delivery, order)."""
-        fod = self.fct_order_deliveries
-        dd = self.dim_deliveries.select(F.col("delivery_key").alias("d_key"), "courier_id", "courier_name",
-                                        "delivery_ts")
-        rows = fod.join(dd, fod["delivery_key"] == dd["d_key"], "inner").join(
-            self.order_totals.withColumnRenamed("order_key", "t_order_key"),
-            F.col("order_key") == F.col("t_order_key"), "inner",
-        )
+        rows = self.delivered_orders.join(self.order_totals, "order_key")
         return self._maybe_materialize("ledger_rows", rows.select(
             "delivery_key", "order_key", "courier_id", "courier_name", "delivery_ts", "settlement_year",
             "settlement_month", F.col("orders_total_sum").alias("total"), "rate", "tip_sum",
