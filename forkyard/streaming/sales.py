@@ -10,16 +10,23 @@ shows up, so the end result does not depend on arrival order or batch size.
 
 With the mart enabled, the settlement rows of the restaurant-days touched by
 the batch are recomputed from the stored facts and replace the old rows; a day
-whose orders are no longer CLOSED loses its row.
+whose orders are no longer CLOSED loses its row.  The days of an order are those
+of all its staged versions, so a day that an order has left is recomputed too.
+
+Both streams may run at once in one session: they take turns at the fact table
+and the mart.
 """
 
 from __future__ import annotations
 
+from threading import Lock
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from forkyard.functions.json import parse_bonus_transactions
+from forkyard.functions.time import to_second
 from forkyard.operators.merge import insert_missing, upsert
 from forkyard.plans.warehouse import Warehouse, sales_with_orders, settlement
 from forkyard.schemas import FEEDS, MONEY
@@ -67,6 +74,7 @@ class SalesStreams:
         self.static = static
         self.root = root
         self.with_mart = with_mart
+        self.turn = Lock()
         self.orders = VersionedTable(spark, f"{root}/orders", FEEDS["order_docs"], new=new)
         self.events = VersionedTable(spark, f"{root}/events", FEEDS["bonus_events"], new=new)
         self.facts = VersionedTable(spark, f"{root}/fct_product_sales", SALES_SCHEMA, new=new)
@@ -74,21 +82,24 @@ class SalesStreams:
 
     def _load(self, touched: DataFrame) -> None:
         """Insert the sales of ``touched`` orders that resolve now; refresh their restaurant-days."""
-        feeds = self.static.replace(order_docs=self.orders.read(), bonus_events=self.events.read())
-        w = Warehouse(feeds)
-        touched = touched.select(F.col("order_key")).where(F.col("order_key").isNotNull()).distinct()
+        touched = touched.select("order_key").where(F.col("order_key").isNotNull()).distinct()
+        with self.turn:
+            self._load_in_turn(touched)
+
+    def _load_in_turn(self, touched: DataFrame) -> None:
+        documents = self.orders.read()
+        w = Warehouse(self.static.replace(order_docs=documents, bonus_events=self.events.read()))
         fresh = w.fct_product_sales.join(touched, "order_key", "left_semi")
         version = (self.facts.latest_version() or 0) + 1
         self.facts.commit(insert_missing(self.facts.read(), fresh, SALES_KEY, ["order_key"]), version)
         if not self.with_mart:
             return
-        orders = w.dim_orders
-        days = (
-            orders.join(touched, "order_key", "left_semi")
-            .select("restaurant_id", F.to_date("order_ts").alias("settlement_date"))
-            .distinct()
-        )
-        lines = sales_with_orders(self.facts.read(version), orders).withColumn(
+        dates = documents.select(
+            F.col("_id").alias("order_key"), F.to_date(to_second("date")).alias("settlement_date")
+        ).join(touched, "order_key", "left_semi").distinct()
+        facts = self.facts.read(version)
+        days = facts.select("order_key", "restaurant_id").join(dates, "order_key").select(*DAY_KEY).distinct()
+        lines = sales_with_orders(facts, w.dim_orders).withColumn(
             "settlement_date", F.to_date("order_ts")
         ).join(days, DAY_KEY, "left_semi")
         kept = self.mart.read().join(days, DAY_KEY, "left_anti")

@@ -45,3 +45,31 @@ def test_streamed_sales_and_settlement_equal_batch(spark, data_dir):
             run_to_end(streams.start_events(event_stream, f"{root}/cp-events"))
     assert rows_of_spark(streams.facts.read()) == rows_of_spark(queries.fct_product_sales(spark, folder))
     assert rows_of_spark(streams.mart.read()) == rows_of_spark(queries.settlement_report(spark, folder))
+
+
+def test_day_of_an_order_that_lost_its_status_goes_and_streams_may_run_together(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    feeds = Feeds.from_folder(spark, folder)
+    root = new_work_folder(spark, "test-stream-status")
+    streams = SalesStreams(spark, feeds, f"{root}/state", with_mart=True)
+    feeds.order_docs.write.parquet(f"{root}/orders/round=0")
+    feeds.bonus_events.write.parquet(f"{root}/events/round=0")
+
+    def stream(name, path):
+        return spark.readStream.schema(FEEDS[name]).option("recursiveFileLookup", "true").parquet(path)
+
+    running = [
+        streams.start_orders(stream("order_docs", f"{root}/orders"), f"{root}/cp-orders"),
+        streams.start_events(stream("bonus_events", f"{root}/events"), f"{root}/cp-events"),
+    ]
+    for query in running:
+        run_to_end(query)
+    assert rows_of_spark(streams.facts.read()) == rows_of_spark(queries.fct_product_sales(spark, folder))
+    assert streams.mart.read().count()
+    # Made up for the test: every order is sent again without a status.
+    later = feeds.order_docs.withColumns(
+        {"final_status": F.lit(None).cast("string"), "update_ts": F.col("update_ts") + F.expr("interval 9 years")}
+    )
+    later.write.parquet(f"{root}/orders/round=1")
+    run_to_end(streams.start_orders(stream("order_docs", f"{root}/orders"), f"{root}/cp-orders"))
+    assert streams.mart.read().count() == 0
