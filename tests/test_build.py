@@ -98,3 +98,16 @@ def test_events_may_start_with_any_json_white_space(spark):
     rows = spark.createDataFrame([(start + value,) for start in ("", " ", "\n", "\t\r\n")] + [("\n[1]",)], "event_value string")
     reasons = [r["reason"] for r in parse_bonus_transactions(rows).collect()]
     assert reasons == [None] * 4 + ["malformed_json"]
+
+
+def test_broken_feed_rows_are_set_aside_or_stop_the_load(spark, built):
+    from forkyard.plans import checks
+
+    folder, root, report = built
+    for table, query in (("broken_order_documents", checks.check_order_documents),
+                         ("broken_deliveries", checks.check_row_rules)):
+        want = query(spark, folder)
+        found = spark.read.parquet(f"{root}/{table}").select(*want.columns)
+        assert report[table] and rows_of_spark(found) == rows_of_spark(want)
+    with pytest.raises(RuleViolation):
+        build_warehouse(spark, Feeds.from_folder(spark, folder), new_work_folder(spark, "test-strict"), feed_rules="fail")
