@@ -49,12 +49,12 @@ class PartCache:
             known.clear()
         runs = [text.split(" ") for text in batch]
         firsts = [run.pop(0) for run in runs]
-        new = set().union(*runs) - known.keys()
+        new = set().union(*runs).difference(known)
         if odd := {part for part in new if not _STARTS_WORD.match(part)}:  # cut again, only before words
             for i, run in enumerate(runs):
                 if not odd.isdisjoint(run):
                     firsts[i], *runs[i] = _BEFORE_WORD.split(batch[i])
-            new = set().union(*runs) - known.keys()
+            new = set().union(*runs).difference(known)
         values = self.compute([*firsts, *(" " + part for part in new)])
         long = {}
         for part, value in zip(new, values[len(firsts) :]):
