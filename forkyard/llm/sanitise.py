@@ -1,20 +1,23 @@
 """Personal data: found by pattern, together with the terms that give it away.
 
 E-mail addresses, IP addresses, card numbers and phone numbers are found by their
-form.  Words near them can reveal them too: if "Quintessa" stands next to one address
-in document after document and hardly anywhere else, masking the address alone hides
-nothing.  How much a term reveals of an entity is measured on the corpus:
+form.  Words in the same text can reveal them too: if "Quintessa" stands in document
+after document with one address and hardly anywhere else, masking the address alone
+hides nothing.  How much a term reveals of an entity is measured on the corpus:
 
     disclosure = PMI(term; entity) / IC(entity)
     PMI = log(N * n(term, entity) / (n(term) * n(entity))),  IC = log(N / n(entity))
 
 with n counting documents.  It is 1 if the term only occurs with the entity and 0 if
 they are independent.  Terms above a threshold are generalised to their kind, those
-above a higher one are removed.  Everything is made of DataFrame functions.
+above a higher one are removed, wherever they stand in a text that holds the entity.
+Everything is made of DataFrame functions.
 """
 
 from __future__ import annotations
 
+import math
+import random
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -35,9 +38,7 @@ TERM = r"(?<!\p{L})\p{L}[\p{L}\p{M}]{2,}+"
 class Disclosure:
     """When a term counts as revealing an entity."""
 
-    #: Characters on each side of an entity in which terms are looked for.
-    context: int = 40
-    #: Different surroundings in which term and entity must have been seen together; copies count once.
+    #: Different texts in which term and entity must have been seen together; near copies count once.
     least_contexts: int = 3
     generalise_from: float = 0.6
     remove_from: float = 0.9
@@ -48,7 +49,7 @@ def _let(value: Column, use) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def find_all(text: Column, pattern: str) -> Column:
+def find_all(text: Column, pattern: str | Column) -> Column:
     """All matches from the left, without overlap: an array of ``start``, ``end`` and ``value``.
 
     Positions count characters from 0; the end is exclusive.
@@ -134,73 +135,116 @@ def listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
-def _nearby_terms(found: DataFrame, context: int) -> DataFrame:
-    """A row for each term near each entity, with its place and a number for its surroundings."""
-    start, end = F.col("entity.start"), F.col("entity.end")
-    # A space at either end keeps words at the ends of the text from looking cut.
-    padded = F.concat(F.lit(" "), F.col("text"), F.lit(" "))
-    left_from = F.greatest(start - context, F.lit(0))
-    left = F.substring(padded, left_from + 1, start + 1 - left_from)
-    right = F.substring(padded, end + 2, F.lit(context))
-    sides = F.array(
-        F.struct(left_from.alias("at"), left.alias("text")), F.struct((end + 1).alias("at"), right.alias("text"))
-    )
-    near = found.select("id", "text_hash", "text", "spans", F.explode("spans").alias("entity")).select(
-        "id",
-        "text_hash",
-        "spans",
-        F.concat_ws(":", "entity.kind", F.lower("entity.value")).alias("entity"),
-        F.xxhash64(left, right).alias("surroundings"),
-        F.explode(sides).alias("side"),
-    )
-    terms = near.select("*", F.explode(find_all(F.col("side.text"), TERM)).alias("term"))
-    # Words that touch the edge of the context may be cut short.
-    terms = terms.where((F.col("term.start") > 0) & (F.col("term.end") < F.length("side.text"))).select(
-        "id",
-        "text_hash",
-        "spans",
-        "entity",
-        "surroundings",
-        F.lower("term.value").alias("term"),
-        (F.col("side.at") + F.col("term.start") - 1).alias("start"),
-        (F.col("side.at") + F.col("term.end") - 1).alias("end"),
+def _entities(spans: Column) -> Column:
+    """A number for each different entity among the spans."""
+    return F.array_distinct(F.transform(spans, lambda span: F.xxhash64(span["kind"], F.lower(span["value"]))))
+
+
+def _sketch(words: Column) -> Column:
+    """Eight numbers for a text, given its words in order.
+
+    Near copies almost always have one of them in common, texts that merely share a
+    sentence hardly ever: each stands for the smallest hashes, in two orders, of all
+    runs of three words.
+    """
+    runs = F.transform(
+        F.sequence(F.lit(0), F.greatest(F.size(words) - 3, F.lit(0))),
+        lambda i: F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)),
     )
-    clear = ~F.exists("spans", lambda span: (span["start"] < F.col("end")) & (span["end"] > F.col("start")))
-    return terms.where(clear).drop("spans")
+    order = random.Random(1)
+    keys = [order.getrandbits(63) for _ in range(16)]
+
+    def smallest(hashes: Column, key: int) -> Column:
+        return F.array_min(F.transform(hashes, lambda value: value.bitwiseXOR(F.lit(key))))
+
+    return _let(runs, lambda hashes: F.array(
+        *(F.xxhash64(F.lit(i), smallest(hashes, keys[i]), smallest(hashes, keys[i + 8])) for i in range(8))
+    ))
+
+
+def _sources(found: DataFrame) -> DataFrame:
+    """For each ``row``, its ``source``: the same number for near copies of one text."""
+    marks = found.select("row", F.explode("sketch").alias("mark"))
+    first = marks.groupBy("mark").agg(F.min("row").alias("source"))
+    return marks.join(first, "mark").groupBy("row").agg(F.min("source").alias("source"))
 
 
 def revealing_terms(rows: DataFrame, rules: Disclosure = Disclosure()) -> DataFrame:
-    """Terms that reveal the personal data near them: ``id``, ``text_hash`` and the ``terms`` of that text.
+    """Terms that reveal the personal data in their text: ``id``, ``text_hash`` and the ``words`` of that text.
 
-    ``rows`` has ``id``, ``text``, ``text_hash`` and ``spans``.  Each term has ``start``,
-    ``end`` and ``removed``: whether it reveals so much that it has to go.  The terms of
-    all whole texts are counted.
+    ``rows`` has ``id``, ``text``, ``text_hash`` and ``spans``.  Each word has ``word``, as
+    it is written there, and ``removed``: whether it reveals so much that it has to go.
+    The terms of all whole texts are counted.
     """
-    near = _nearby_terms(rows.where(F.size("spans") > 0), rules.context).checkpoint()
-    document = F.xxhash64("id", "text_hash")
-    pairs = near.groupBy("entity", "term").agg(
-        F.count_distinct("surroundings").alias("contexts"), F.count_distinct(document).alias("together")
+    # Of personal data, only e-mail addresses have words in them.
+    words = F.regexp_extract_all(F.regexp_replace("text", PATTERNS["email"], " "), F.lit(TERM), F.lit(0))
+    found = (
+        rows.where(F.size("spans") > 0)
+        .select("id", "text_hash", _entities(F.col("spans")).alias("entities"), words.alias("words"))
+        .select(
+            "id", "text_hash", "entities", F.array_distinct("words").alias("words"),
+            _sketch(F.col("words")).alias("sketch"), F.monotonically_increasing_id().alias("row"),
+        )
+        .checkpoint()
     )
-    pairs = pairs.where(F.col("contexts") >= rules.least_contexts)
-    entities = near.groupBy("entity").agg(F.count_distinct(document).alias("with_entity"))
+    total = F.log(F.lit(float(max(1, rows.count()))))
+    vocabulary = found.select(F.explode("words").alias("word")).agg(F.approx_count_distinct(F.lower("word"))).first()[0]
+
+    # What was not seen in enough texts cannot be seen together in enough of them.
+    held = found.select("row", F.explode("entities").alias("entity"))
+    sourced = held.join(_sources(found), "row")
+    entities = sourced.groupBy("entity").agg(
+        F.count(F.lit(1)).alias("with_entity"), F.count_distinct("source").alias("contexts")
+    )
+    entities = entities.where(F.col("contexts") >= rules.least_contexts).drop("contexts")
     terms = rows.select(
         F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term")
     )
     terms = terms.groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
-    total = F.log(F.lit(float(max(1, rows.count()))))
+    terms = terms.where(F.col("with_term") >= rules.least_contexts)
+
+    information = total - F.log("with_entity")
+    said = found.select("row", F.explode(F.array_distinct(F.transform("words", F.lower))).alias("term"))
+    pairs = (
+        said.join(terms, "term")
+        .join(sourced.join(entities, "entity"), "row")
+        # More frequent terms stay below the threshold even if they occur with every mention of the entity.
+        .where(F.log("with_term") <= total - rules.generalise_from * information + 1e-9)
+        .groupBy("entity", "term", "with_entity", "with_term")
+        .agg(F.count(F.lit(1)).alias("together"), F.count_distinct("source").alias("contexts"))
+        .where(F.col("contexts") >= rules.least_contexts)
+    )
     surprise = total + F.log("together") - F.log("with_term") - F.log("with_entity")
-    disclosure = F.when(total > F.log("with_entity"), surprise / (total - F.log("with_entity")))
-    revealing = (
-        pairs.join(entities, "entity")
-        .join(terms, "term")
-        .select("entity", "term", disclosure.alias("disclosure"))
-        .where(F.col("disclosure") >= rules.generalise_from)
+    # How unlikely the term is to be found with the entity so often by chance, as a logarithm.  Among
+    # all terms, fewer than one may get that far.
+    apart = F.col("with_term") / F.col("together") - 1
+    expected_apart = F.log1p(-F.exp(-information))
+    unlikely = F.col("contexts") * (
+        surprise + F.when(apart > 0, apart * (F.log(apart / (apart + 1)) - expected_apart)).otherwise(0.0)
+    )
+    revealing = pairs.where((information > 0) & (unlikely >= math.log(max(1, vocabulary)))).select(
+        "entity", "term", (surprise / information).alias("disclosure")
+    )
+    revealing = revealing.where(F.col("disclosure") >= rules.generalise_from)
+    written = found.select("row", "id", "text_hash", F.explode("words").alias("word")).withColumn("term", F.lower("word"))
+    hits = written.join(revealing, "term").join(held, ["row", "entity"]).groupBy("id", "text_hash", "word")
+    hits = hits.agg((F.max("disclosure") >= rules.remove_from).alias("removed"))
+    return hits.groupBy("id", "text_hash").agg(
+        F.collect_list(F.struct("word", "removed")).alias("words")  # the different words of one text
     )
-    found = near.join(revealing, ["entity", "term"]).groupBy("id", "text_hash", "start", "end")
-    found = found.agg((F.max("disclosure") >= rules.remove_from).alias("removed"))
-    return found.groupBy("id", "text_hash").agg(
-        F.sort_array(F.collect_list(F.struct("start", "end", "removed"))).alias("terms")  # the terms of one text
+
+
+def _places(text: Column, spans: Column, words: Column) -> Column:
+    """Every place of the words in the text outside the spans: ``start``, ``end`` and ``removed``."""
+    pattern = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join(words["word"], "|"), F.lit(r")(?![\p{L}\p{M}])"))
+    clear = F.filter(
+        find_all(text, pattern),
+        lambda place: ~F.exists(spans, lambda span: (span["start"] < place["end"]) & (span["end"] > place["start"])),
     )
+    removed = F.map_from_entries(words)
+    return F.transform(clear, lambda place: F.struct(
+        place["start"].alias("start"), place["end"].alias("end"), removed[place["value"]].alias("removed")
+    ))
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -217,9 +261,10 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         F.struct("*").alias("row"), F.col(id_col).alias("id"), text.alias("text"), F.xxhash64(text).alias("text_hash"),
         personal_data(text).alias("spans"),
     )
-    terms = revealing_terms(rows, rules).select(F.col("id").alias("of_id"), F.col("text_hash").alias("of_text"), "terms")
+    words = revealing_terms(rows, rules).select(F.col("id").alias("of_id"), F.col("text_hash").alias("of_text"), "words")
     same = F.col("id").eqNullSafe(F.col("of_id")) & (F.col("text_hash") == F.col("of_text"))
-    return rows.join(terms, same, "left").select("row", "id", "text", "spans", "terms")
+    terms = F.when(F.col("words").isNotNull(), _places(F.col("text"), F.col("spans"), F.col("words")))
+    return rows.join(words, same, "left").select("row", "id", "text", "spans", terms.alias("terms"))
 
 
 def masked(text: Column, spans: Column, terms: Column) -> Column:

@@ -69,6 +69,20 @@ def test_personal_data_and_revealing_terms(spark):
     assert clean[36] is None and clean[37] == ""
 
 
+def test_revealing_terms_are_masked_in_the_whole_text(spark):
+    # A made-up person, named at the start and at the end, far from the address.
+    lines = [
+        f"Quintessa {_prose(i, 60)} q.tessa@mail.example.com {_prose(i + 50, 60)} QUINTESSA. {_prose(i + 70, 9)}" for i in range(5)
+    ]
+    page = _prose(200, 40) + " Marbleton " + _prose(201, 40) + " m@other.example.com"
+    lines += [page, page + " stone", page + " river", page + " music"]  # copies of one text prove nothing
+    lines += [_prose(i + 100, 20) for i in range(30)]
+    clean = {r.doc_id: r.text for r in sanitise.sanitise(_docs(spark, lines)).collect()}
+    assert all("quintessa" not in clean[i].lower() and clean[i].count("[EMAIL]") == 1 for i in range(5))
+    assert all(clean[i] == lines[i].replace("m@other.example.com", "[EMAIL]") for i in range(5, 9))
+    assert all(clean[i] == lines[i] for i in range(9, 39))
+
+
 def test_patterns_match_plain_ones(spark):
     plain = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
     rng = random.Random(3)
