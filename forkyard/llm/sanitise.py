@@ -11,6 +11,11 @@ hides nothing.  How much a term reveals of an entity is measured on the corpus:
 with n counting documents.  It is 1 if the term only occurs with the entity and 0 if
 they are independent.  Terms above a threshold are generalised to their kind, those
 above a higher one are removed, wherever they stand in a text that holds the entity.
+
+Most addresses and numbers occur once, which says nothing about the words beside them.
+So the same is measured for what an entity belongs to: the mail domain, the network, the
+card's issuer, the block of phone numbers, and its kind.  A name that only occurs in
+texts with some e-mail address is masked there, though each address is another one.
 Everything is made of DataFrame functions.
 """
 
@@ -135,9 +140,35 @@ def listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def _plain_ip(value: Column) -> Column:
+    """Without leading zeros."""
+    return F.regexp_replace(value, r"(?<![0-9])0+(?=[0-9])", "")
+
+
+#: What a value is, written in one way, and the group it belongs to.
+_GROUPS = {
+    "email": lambda value: (F.lower(value), F.substring_index(F.lower(value), "@", -1)),
+    "ip": lambda value: (_plain_ip(value), F.substring_index(_plain_ip(value), ".", 3)),
+    "card": lambda value: (_digits(value), F.substring(_digits(value), 1, 6)),
+    "phone": lambda value: (_digits(value), F.regexp_replace(_digits(value), ".{4}$", "")),
+}
+
+
 def _entities(spans: Column) -> Column:
-    """A number for each different entity among the spans."""
-    return F.array_distinct(F.transform(spans, lambda span: F.xxhash64(span["kind"], F.lower(span["value"]))))
+    """Numbers for the different entities among the spans, for their groups and for their kinds."""
+
+    def of_kind(kind: str) -> Column:
+        def numbers(span: Column) -> Column:
+            value, group = _GROUPS[kind](span["value"])
+            return F.array(
+                F.xxhash64(F.lit(kind), F.lit("value"), value),
+                F.xxhash64(F.lit(kind), F.lit("group"), group),
+                F.xxhash64(F.lit(kind)),
+            )
+
+        return F.flatten(F.transform(F.filter(spans, lambda span: span["kind"] == kind), numbers))
+
+    return F.array_distinct(F.concat(*(of_kind(kind) for kind in _GROUPS)))
 
 
 def _sketch(words: Column) -> Column:
@@ -170,19 +201,19 @@ def _sources(found: DataFrame) -> DataFrame:
 
 
 def revealing_terms(rows: DataFrame, rules: Disclosure = Disclosure()) -> DataFrame:
-    """Terms that reveal the personal data in their text: ``id``, ``text_hash`` and the ``words`` of that text.
+    """Terms that reveal the personal data in their text: ``id``, ``text_hash`` and the ``terms`` of that text.
 
-    ``rows`` has ``id``, ``text``, ``text_hash`` and ``spans``.  Each word has ``word``, as
-    it is written there, and ``removed``: whether it reveals so much that it has to go.
-    The terms of all whole texts are counted.
+    ``rows`` has ``id``, ``text``, ``text_hash`` and ``spans``.  Each term has ``start``,
+    ``end`` and ``removed``: whether it reveals so much that it has to go.  The terms of
+    all whole texts are counted.
     """
     # Of personal data, only e-mail addresses have words in them.
     words = F.regexp_extract_all(F.regexp_replace("text", PATTERNS["email"], " "), F.lit(TERM), F.lit(0))
     found = (
         rows.where(F.size("spans") > 0)
-        .select("id", "text_hash", _entities(F.col("spans")).alias("entities"), words.alias("words"))
+        .select("id", "text", "text_hash", "spans", _entities(F.col("spans")).alias("entities"), words.alias("words"))
         .select(
-            "id", "text_hash", "entities", F.array_distinct("words").alias("words"),
+            "id", "text", "text_hash", "spans", "entities", F.array_distinct("words").alias("words"),
             _sketch(F.col("words")).alias("sketch"), F.monotonically_increasing_id().alias("row"),
         )
         .checkpoint()
@@ -215,8 +246,8 @@ def revealing_terms(rows: DataFrame, rules: Disclosure = Disclosure()) -> DataFr
         .where(F.col("contexts") >= rules.least_contexts)
     )
     surprise = total + F.log("together") - F.log("with_term") - F.log("with_entity")
-    # How unlikely the term is to be found with the entity so often by chance, as a logarithm.  Among
-    # all terms, fewer than one may get that far.
+    # How unlikely the term is to be found with the entity so often by chance, as a logarithm.  For
+    # each entity, fewer than one of all terms may get that far.
     apart = F.col("with_term") / F.col("together") - 1
     expected_apart = F.log1p(-F.exp(-information))
     unlikely = F.col("contexts") * (
@@ -226,12 +257,13 @@ def revealing_terms(rows: DataFrame, rules: Disclosure = Disclosure()) -> DataFr
         "entity", "term", (surprise / information).alias("disclosure")
     )
     revealing = revealing.where(F.col("disclosure") >= rules.generalise_from)
-    written = found.select("row", "id", "text_hash", F.explode("words").alias("word")).withColumn("term", F.lower("word"))
-    hits = written.join(revealing, "term").join(held, ["row", "entity"]).groupBy("id", "text_hash", "word")
+    written = found.select("row", F.explode("words").alias("word")).withColumn("term", F.lower("word"))
+    hits = written.join(revealing, "term").join(held, ["row", "entity"]).groupBy("row", "word")
     hits = hits.agg((F.max("disclosure") >= rules.remove_from).alias("removed"))
-    return hits.groupBy("id", "text_hash").agg(
-        F.collect_list(F.struct("word", "removed")).alias("words")  # the different words of one text
-    )
+    # The different words of one text, as they are written there.
+    hits = hits.groupBy("row").agg(F.collect_list(F.struct("word", "removed")).alias("hits"))
+    terms = _places(F.col("text"), F.col("spans"), F.col("hits")).alias("terms")
+    return found.drop("words").join(hits, "row").select("id", "text_hash", terms).dropDuplicates(["id", "text_hash"])
 
 
 def _places(text: Column, spans: Column, words: Column) -> Column:
@@ -261,10 +293,9 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         F.struct("*").alias("row"), F.col(id_col).alias("id"), text.alias("text"), F.xxhash64(text).alias("text_hash"),
         personal_data(text).alias("spans"),
     )
-    words = revealing_terms(rows, rules).select(F.col("id").alias("of_id"), F.col("text_hash").alias("of_text"), "words")
+    terms = revealing_terms(rows, rules).select(F.col("id").alias("of_id"), F.col("text_hash").alias("of_text"), "terms")
     same = F.col("id").eqNullSafe(F.col("of_id")) & (F.col("text_hash") == F.col("of_text"))
-    terms = F.when(F.col("words").isNotNull(), _places(F.col("text"), F.col("spans"), F.col("words")))
-    return rows.join(words, same, "left").select("row", "id", "text", "spans", terms.alias("terms"))
+    return rows.join(terms, same, "left").select("row", "id", "text", "spans", "terms")
 
 
 def masked(text: Column, spans: Column, terms: Column) -> Column:

@@ -83,6 +83,19 @@ def test_revealing_terms_are_masked_in_the_whole_text(spark):
     assert all(clean[i] == lines[i] for i in range(9, 39))
 
 
+def test_terms_can_reveal_entities_that_occur_once(spark):
+    # Made-up people and numbers; no address occurs twice, and one number is written in five ways.
+    lines = [f"{_prose(i, 30)} Marbleton {_prose(i + 50, 30)} clerk{i}@marble.example.com" for i in range(5)]
+    phones = ["+1 (212) 555-0100", "+1 212 555 0100", "+12125550100", "+1-212-555-0100", "+1.212.555.0100"]
+    lines += [f"{_prose(i + 200, 30)} Quintessa {_prose(i + 250, 30)} {phone}" for i, phone in enumerate(phones)]
+    lines += [f"{_prose(i + 300, 30)} Ferrowick {_prose(i + 350, 30)} f{i}@host{i}.example.org" for i in range(5)]
+    lines += [_prose(i + 100, 20) for i in range(60)]
+    clean = {r.doc_id: r.text for r in sanitise.sanitise(_docs(spark, lines)).collect()}
+    names = ("Marbleton", "Quintessa", "Ferrowick")
+    assert not [i for i in range(15) if names[i // 5] in clean[i]]
+    assert all(clean[i] == lines[i] for i in range(15, 75))
+
+
 def test_patterns_match_plain_ones(spark):
     plain = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
     rng = random.Random(3)
