@@ -1,6 +1,6 @@
 """The corpus jobs as queries over a folder of tables, each of ``(spark, folder)``.
 
-They report on every row of ``documents`` or ``embeddings``.  Tokenizer files are
+They report on every row of ``documents``, ``embeddings`` or ``pages``.  Tokenizer files are
 looked for in the folder that the environment variable TOKENIZER_DIR names.
 """
 
@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forkyard.llm import byte_bpe, maxscore, packing, quality_model, quality_rules, sanitise, simhash, token_counts
-from forkyard.llm import token_files, toxicity
+from forkyard.llm import bit_clusters, byte_bpe, maxscore, packing, page_text, quality_model, quality_rules, sanitise
+from forkyard.llm import simhash, token_counts, token_files, toxicity
 from forkyard.sources.tables import new_work_folder
 
 
@@ -107,3 +107,17 @@ def token_counts_by_document(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, and which have over 512 tokens."""
     counted = token_counts.count_tokens(_documents(spark, folder), _tokenizer("byte_bpe_50k.json"))
     return counted.withColumn("over_limit", F.col("n_tokens") > 512)
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's cluster among eight, its squared distance to the centroid, and the clusters' inertia."""
+    found = bit_clusters.cluster_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
+    centroid = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    return found.select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2(centroid, 256).alias("centroid_sha256")
+    )
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's main text and its length."""
+    return page_text.extract_text(spark.read.parquet(f"{folder}/pages.parquet"))
