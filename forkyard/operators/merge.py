@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from forkyard.operators.latest import first_per_key, latest_per_key
 
 
-def _on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
+def same_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
+    """Rows of both sides have equal keys; nulls are equal to each other."""
     cond = None
     for k in keys:
         c = left[k].eqNullSafe(right[k])
@@ -37,7 +38,7 @@ def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str], order_by: S
         tagged = target.withColumn("_src", F.lit(0)).unionByName(batch.withColumn("_src", F.lit(1)))
         return latest_per_key(tagged, keys, [*order_by, "_src"]).drop("_src")
     fresh = latest_per_key(batch, keys, order_by)
-    kept = target.join(fresh, _on(target, fresh, keys), "left_anti")
+    kept = target.join(fresh, same_keys(target, fresh, keys), "left_anti")
     return kept.unionByName(fresh)
 
 
@@ -45,7 +46,7 @@ def insert_missing(target: DataFrame, batch: DataFrame, keys: Sequence[str], ord
     """Insert only keys not yet present; the first row written wins, also within the batch."""
     batch = batch.select(*target.columns)
     first = first_per_key(batch, keys, order_by)
-    new = first.join(target, _on(first, target, keys), "left_anti")
+    new = first.join(target, same_keys(first, target, keys), "left_anti")
     return target.unionByName(new)
 
 
@@ -69,3 +70,27 @@ def update_columns(target: DataFrame, batch: DataFrame, keys: Sequence[str], upd
         else:
             out.append(F.when(both | F.col("_in_b").isNull(), F.col(f"t_{c}")).otherwise(F.col(f"b_{c}")).alias(c))
     return joined.select(*out)
+
+
+def row_changes(before: DataFrame, after: DataFrame, keys: Sequence[str], tracked: Sequence[str] | None = None,
+                partial: bool = False) -> DataFrame:
+    """What turns ``before`` into ``after``, both keyed: the columns of ``after``, ``change`` and ``old``.
+
+    ``change`` is inserted, updated (a ``tracked`` column differs, by default any) or removed;
+    rows that stay as they are are left out.  ``old`` is the former row.  Removed rows show
+    their former values.  With ``partial``, keys absent from ``after`` stay instead of being removed.
+    """
+    columns = after.columns
+    compared = [c for c in (tracked or columns) if c not in keys]
+    old = before.select(F.struct(*columns).alias("old"))
+    new = after.select(F.struct(*columns).alias("new"))
+    same = None
+    for key in keys:
+        equal = F.col(f"old.{key}").eqNullSafe(F.col(f"new.{key}"))
+        same = equal if same is None else same & equal
+    both = old.join(new, same, "right" if partial else "full_outer")
+    differs = ~F.struct(*[F.col(f"new.{c}") for c in compared]).eqNullSafe(F.struct(*[F.col(f"old.{c}") for c in compared]))
+    change = F.when(F.col("old").isNull(), "inserted").when(F.col("new").isNull(), "removed").when(differs, "updated")
+    marked = both.withColumn("change", change).where(F.col("change").isNotNull())
+    row = F.coalesce("new", "old")
+    return marked.select(*[row[c].alias(c) for c in columns], "change", "old")

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forkyard.functions.time import OPEN_END, ntz
+from forkyard.operators.merge import row_changes, same_keys
 
 
 def change_points(obs: DataFrame, keys: Sequence[str], ts: str, values: Sequence[str]) -> DataFrame:
@@ -69,6 +70,36 @@ def history(obs: DataFrame, keys: Sequence[str], ts: str, values: Sequence[str],
     return out.select(*keys, "version", *values, "active_from", "active_to")
 
 
+def revise_history(stored: DataFrame, observations: DataFrame, touched: DataFrame, keys: Sequence[str], ts: str,
+                   values: Sequence[str]) -> DataFrame:
+    """Changes to stored Type 2 versions after observations came or were withdrawn, however late.
+
+    ``stored`` holds ``keys, started, values, ended``.  ``touched`` names the keys to revise
+    and, as ``since``, the earliest time at which an observation of theirs came or went.
+    ``observations`` are all that now count for these keys from then on; earlier ones do no
+    harm.  Versions that started before ``since`` stay, the last of them open to a new end,
+    and only what follows is built again.  Returns version rows with a ``change``: inserted,
+    updated or removed.
+    """
+    columns = [*keys, "started", *values, "ended"]
+    revised = touched.select(*keys, "since")
+
+    def of_touched(rows: DataFrame) -> DataFrame:
+        return rows.join(revised, same_keys(rows, revised, keys)).select(*[rows[c] for c in rows.columns], "since")
+
+    held = of_touched(stored.select(*columns))
+    later = held.where(F.col("started") >= F.col("since")).select(*columns)
+    before = held.where(F.col("started") < F.col("since")).groupBy(*keys).agg(
+        F.max(F.struct("started", *values, "ended")).alias("last")
+    ).select(*keys, *[F.col(f"last.{c}").alias(c) for c in columns if c not in keys])
+    seen = of_touched(observations.select(*keys, ts, *values)).where(F.col(ts) >= F.col("since"))
+    # The last version that stays counts as an observation, so an equal one goes on with it.
+    seen = seen.select(*keys, F.col(ts).alias("started"), *values).unionByName(before.select(*keys, "started", *values))
+    fresh = versions(change_points(seen, keys, "started", values), keys, "started")
+    fresh = fresh.select(*keys, "started", *values, F.col("active_to").alias("ended"))
+    return row_changes(before.unionByName(later), fresh, [*keys, "started"]).drop("old")
+
+
 def scd2_merge(hist: DataFrame, changes: DataFrame, keys: Sequence[str], ts: str,
                values: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Merge timed changes into an existing Type 2 history.

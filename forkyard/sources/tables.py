@@ -86,7 +86,7 @@ class VersionedTable:
         try:
             row = self.spark.read.schema(_LOG_SCHEMA).parquet(self._log()).agg(F.max("version")).first()
         except AnalysisException as err:
-            if not _no_table_yet(err):
+            if not no_table_yet(err):
                 raise
             return None
         self._known = True
@@ -129,7 +129,7 @@ def _current_partitions(spark: SparkSession, path: str) -> DataFrame:
     try:
         log = spark.read.schema(_PARTITION_LOG).parquet(f"{path}/log")
     except AnalysisException as err:
-        if not _no_table_yet(err):
+        if not no_table_yet(err):
             raise
         log = spark.createDataFrame([], _PARTITION_LOG)
     return log.groupBy("_part").agg(F.max_by("_run", "version").alias("_run"), F.max("version").alias("version"))
@@ -169,7 +169,7 @@ def upsert_partitions(spark: SparkSession, path: str, batch: DataFrame, keys: li
     try:
         written = spark.read.parquet(f"{path}/data/_run={run}").select("_part").distinct()
     except AnalysisException as err:  # an empty batch writes no partition
-        if not _no_table_yet(err):
+        if not no_table_yet(err):
             raise
         return 0
     entries = written.select(F.lit(version).cast("long").alias("version"), F.lit(run).alias("_run"), "_part")
@@ -183,7 +183,7 @@ def _read_current(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     try:
         stored = spark.read.option("basePath", f"{path}/data").parquet(f"{path}/data")
     except AnalysisException as err:
-        if not _no_table_yet(err):
+        if not no_table_yet(err):
             raise
         return spark.createDataFrame([], schema).withColumn("_part", F.lit(""))
     return stored.join(current, ["_run", "_part"], "left_semi").select(*schema.fieldNames(), "_part")
@@ -194,7 +194,7 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> Da
     return _read_current(spark, path, schema).drop("_part")
 
 
-def _no_table_yet(err: AnalysisException) -> bool:
+def no_table_yet(err: AnalysisException) -> bool:
     """True when a read failed only because nothing has been written at the path yet;
     any other failure must not be mistaken for an empty table, or an upsert would drop rows."""
     return err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")

@@ -1,20 +1,13 @@
 """Continuous loading of the sales fact and the settlement mart.
 
-Order documents and loyalty events arrive as two streams.  Each micro-batch
-is first staged (all order versions, all outbox rows), then the orders it
-touches — the batch's own orders, or the orders its loyalty events name — are
-matched against everything staged so far.  Sales that resolve are inserted;
-keys already present never change.  Items whose event has not arrived (or
-events whose order has not) simply stay staged and match when the other side
-shows up, so the end result does not depend on arrival order or batch size.
-
-With the mart enabled, the settlement rows of the restaurant-days touched by
-the batch are recomputed from the stored facts and replace the old rows; a day
-whose orders are no longer CLOSED loses its row.  The days of an order are those
-of all its staged versions, so a day that an order has left is recomputed too.
-
-Both streams may run at once in one session: they take turns at the fact table
-and the mart.
+Order documents and loyalty events arrive as two streams, in any order.  Each
+micro-batch is carried into a stored warehouse (:mod:`forkyard.plans.refresh`), which
+touches only the orders that the batch changes or names and the restaurant-days they
+belong to.  Orders that cannot be resolved yet wait there: an order whose time becomes
+known through a later order gets its sales then.  Loaded sales never change.
+
+A batch that Spark repeats after a failure changes nothing.  Both streams may run at
+once in one session: they take turns at the warehouse.
 """
 
 from __future__ import annotations
@@ -22,132 +15,51 @@ from __future__ import annotations
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from forkyard.functions.json import parse_bonus_transactions
-from forkyard.functions.time import to_second
-from forkyard.operators.merge import insert_missing, upsert
-from forkyard.plans.warehouse import Warehouse, sales_with_orders, settlement
-from forkyard.schemas import FEEDS, MONEY
+from pyspark.sql.streaming import StreamingQuery
+
+from forkyard.plans.refresh import StoredWarehouse
 from forkyard.sources.feeds import Feeds
-from forkyard.sources.tables import VersionedTable, new_work_folder
-from forkyard.streaming.ingest import feed_stream, run_to_end, stream_into
-
-SALES_SCHEMA = T.StructType(
-    [
-        T.StructField("order_key", T.StringType()),
-        T.StructField("product_id", T.StringType()),
-        T.StructField("restaurant_id", T.StringType()),
-        T.StructField("product_name", T.StringType()),
-        T.StructField("count", T.IntegerType()),
-        T.StructField("price", MONEY),
-        T.StructField("total_sum", MONEY),
-        T.StructField("bonus_payment", MONEY),
-        T.StructField("bonus_grant", MONEY),
-    ]
-)
-
-SETTLEMENT_SCHEMA = T.StructType(
-    [
-        T.StructField("restaurant_id", T.StringType()),
-        T.StructField("restaurant_name", T.StringType()),
-        T.StructField("settlement_date", T.DateType()),
-        T.StructField("orders_count", T.IntegerType()),
-        T.StructField("orders_total_sum", MONEY),
-        T.StructField("orders_bonus_payment_sum", MONEY),
-        T.StructField("orders_bonus_granted_sum", MONEY),
-        T.StructField("order_processing_fee", MONEY),
-        T.StructField("restaurant_reward_sum", MONEY),
-    ]
-)
-
-SALES_KEY = ["order_key", "product_id"]
-DAY_KEY = ["restaurant_id", "settlement_date"]
+from forkyard.sources.tables import new_work_folder
+from forkyard.streaming.ingest import feed_stream, run_to_end
 
 
 class SalesStreams:
-    """State and micro-batch handlers of the streaming sales load under ``root``."""
+    """The streaming sales load into the warehouse stored under ``root``."""
 
-    def __init__(self, spark: SparkSession, static: Feeds, root: str, with_mart: bool = False, new: bool = True):
-        self.spark = spark
-        self.static = static
-        self.root = root
-        self.with_mart = with_mart
+    def __init__(self, spark: SparkSession, static: Feeds, root: str, with_mart: bool = False):
+        """Users, restaurants and deliveries of ``static`` are loaded first, as far as they are new."""
+        self.warehouse = StoredWarehouse(spark, root, marts=("settlement_report",) if with_mart else ())
         self.turn = Lock()
-        self.orders = VersionedTable(spark, f"{root}/orders", FEEDS["order_docs"], new=new)
-        self.events = VersionedTable(spark, f"{root}/events", FEEDS["bonus_events"], new=new)
-        self.facts = VersionedTable(spark, f"{root}/fct_product_sales", SALES_SCHEMA, new=new)
-        self.mart = VersionedTable(spark, f"{root}/settlement_report", SETTLEMENT_SCHEMA, new=new)
-
-    def _load(self, touched: DataFrame) -> None:
-        """Insert the sales of ``touched`` orders that resolve now; refresh their restaurant-days."""
-        touched = touched.select("order_key").where(F.col("order_key").isNotNull()).distinct()
-        with self.turn:
-            self._load_in_turn(touched)
-
-    def _load_in_turn(self, touched: DataFrame) -> None:
-        documents = self.orders.read()
-        w = Warehouse(self.static.replace(order_docs=documents, bonus_events=self.events.read()))
-        fresh = w.fct_product_sales.join(touched, "order_key", "left_semi")
-        version = (self.facts.latest_version() or 0) + 1
-        self.facts.commit(insert_missing(self.facts.read(), fresh, SALES_KEY, ["order_key"]), version)
-        if not self.with_mart:
-            return
-        dates = documents.select(
-            F.col("_id").alias("order_key"), F.to_date(to_second("date")).alias("settlement_date")
-        ).join(touched, "order_key", "left_semi").distinct()
-        facts = self.facts.read(version)
-        days = facts.select("order_key", "restaurant_id").join(dates, "order_key").select(*DAY_KEY).distinct()
-        lines = sales_with_orders(facts, w.dim_orders).withColumn(
-            "settlement_date", F.to_date("order_ts")
-        ).join(days, DAY_KEY, "left_semi")
-        kept = self.mart.read().join(days, DAY_KEY, "left_anti")
-        self.mart.commit(kept.unionByName(settlement(lines)), version)
-
-    def order_batch(self, batch: DataFrame, version: int) -> None:
-        self._load(batch.select(F.col("_id").alias("order_key")))
-
-    def event_batch(self, batch: DataFrame, version: int) -> None:
-        parsed = parse_bonus_transactions(
-            batch.where(F.col("event_type") == "bonus_transaction").select(
-                F.col("id").alias("event_id"), "event_ts", "event_value")
-        )
-        self._load(parsed.where(F.col("reason").isNull()).select(F.col("order_id").alias("order_key")))
-
-    def start_orders(self, stream: DataFrame, checkpoint: str, trigger: dict | None = None):
-        return stream_into(stream, self.orders, merge_order_versions, checkpoint, on_commit=self.order_batch,
-                           trigger=trigger)
-
-    def start_events(self, stream: DataFrame, checkpoint: str, trigger: dict | None = None):
-        return stream_into(stream, self.events, merge_events, checkpoint, on_commit=self.event_batch,
-                           trigger=trigger)
-
-
-def merge_order_versions(target: DataFrame, batch: DataFrame) -> DataFrame:
-    """Every distinct order version is kept: later steps pick the latest one."""
-    return target.unionByName(batch).distinct()
-
-
-def merge_events(target: DataFrame, batch: DataFrame) -> DataFrame:
-    return upsert(target, batch, ["id"], ["event_ts"])
-
-
-def _run(spark: SparkSession, folder: str, with_mart: bool) -> SalesStreams:
-    static = Feeds.from_folder(spark, folder)
+        self.warehouse.refresh(static, ("user_docs", "restaurant_docs", "delivery_api"))
+
+    def _start(self, stream: DataFrame, feed: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+        def apply(batch: DataFrame, batch_id: int) -> None:
+            with self.turn:
+                self.warehouse.load(**{feed: batch})
+
+        writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+        return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+    def start_orders(self, stream: DataFrame, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+        return self._start(stream, "order_docs", checkpoint, trigger)
+
+    def start_events(self, stream: DataFrame, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+        return self._start(stream, "bonus_events", checkpoint, trigger)
+
+
+def _run(spark: SparkSession, folder: str, with_mart: bool) -> StoredWarehouse:
     root = new_work_folder(spark, "stream-sales")
-    s = SalesStreams(spark, static, root, with_mart=with_mart)
-    # Events first, then orders: every order's sales wait for its order document.
-    run_to_end(s.start_events(feed_stream(spark, folder, "bonus_events"), f"{root}/checkpoint-events"))
-    run_to_end(s.start_orders(feed_stream(spark, folder, "order_docs"), f"{root}/checkpoint-orders"))
-    return s
+    streams = SalesStreams(spark, Feeds.from_folder(spark, folder), f"{root}/warehouse", with_mart)
+    run_to_end(streams.start_events(feed_stream(spark, folder, "bonus_events"), f"{root}/checkpoint-events"))
+    run_to_end(streams.start_orders(feed_stream(spark, folder, "order_docs"), f"{root}/checkpoint-orders"))
+    return streams.warehouse
 
 
 def stream_product_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The product sales fact loaded from the order and loyalty streams."""
-    return _run(spark, folder, with_mart=False).facts.read()
+    return _run(spark, folder, with_mart=False).table("fct_product_sales")
 
 
 def stream_settlement_report(spark: SparkSession, folder: str) -> DataFrame:
     """The settlement mart kept current from the order and loyalty streams."""
-    return _run(spark, folder, with_mart=True).mart.read()
+    return _run(spark, folder, with_mart=True).table("settlement_report")

@@ -43,8 +43,8 @@ def test_streamed_sales_and_settlement_equal_batch(spark, data_dir):
         else:
             run_to_end(streams.start_orders(order_stream, f"{root}/cp-orders"))
             run_to_end(streams.start_events(event_stream, f"{root}/cp-events"))
-    assert rows_of_spark(streams.facts.read()) == rows_of_spark(queries.fct_product_sales(spark, folder))
-    assert rows_of_spark(streams.mart.read()) == rows_of_spark(queries.settlement_report(spark, folder))
+    assert rows_of_spark(streams.warehouse.table("fct_product_sales")) == rows_of_spark(queries.fct_product_sales(spark, folder))
+    assert rows_of_spark(streams.warehouse.table("settlement_report")) == rows_of_spark(queries.settlement_report(spark, folder))
 
 
 def test_day_of_an_order_that_lost_its_status_goes_and_streams_may_run_together(spark, data_dir):
@@ -64,12 +64,12 @@ def test_day_of_an_order_that_lost_its_status_goes_and_streams_may_run_together(
     ]
     for query in running:
         run_to_end(query)
-    assert rows_of_spark(streams.facts.read()) == rows_of_spark(queries.fct_product_sales(spark, folder))
-    assert streams.mart.read().count()
+    assert rows_of_spark(streams.warehouse.table("fct_product_sales")) == rows_of_spark(queries.fct_product_sales(spark, folder))
+    assert streams.warehouse.table("settlement_report").count()
     # Made up for the test: every order is sent again without a status.
     later = feeds.order_docs.withColumns(
         {"final_status": F.lit(None).cast("string"), "update_ts": F.col("update_ts") + F.expr("interval 9 years")}
     )
     later.write.parquet(f"{root}/orders/round=1")
     run_to_end(streams.start_orders(stream("order_docs", f"{root}/orders"), f"{root}/cp-orders"))
-    assert streams.mart.read().count() == 0
+    assert streams.warehouse.table("settlement_report").count() == 0
