@@ -99,10 +99,16 @@ class TableStore:
         """The stored rows in those partitions that ``rows`` belong to."""
         return self.read(name, self.partitions_of(name, rows))
 
-    def keep(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write an intermediate result of the load once, and read it back."""
+    def keep(self, name: str, rows: DataFrame, seen: Observation | None = None, *metrics: Column) -> DataFrame:
+        """Write an intermediate result of the load once, and read it back.
+
+        Without rows, the result is a constant, so that Spark drops the steps that depend on it.
+        """
         path = f"{self.root}/loads/{self.load}/{name}"
-        rows.write.parquet(path)
+        seen = seen or Observation(name)
+        rows.observe(seen, F.count(F.lit(1)).alias("rows"), *metrics).write.parquet(path)
+        if not seen.get["rows"]:
+            return self.spark.createDataFrame([], rows.schema)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def _write(self, name: str, rows: DataFrame, replaced: set[str]) -> None:
@@ -117,11 +123,13 @@ class TableStore:
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table without a key."""
-        self._write(name, rows, set())
+        if not rows.isEmpty():
+            self._write(name, rows, set())
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Put ``rows`` in the place of all rows of a table."""
-        self._write(name, rows, set(self.folders.get(name, {})))
+        if self.folders.get(name) or not rows.isEmpty():
+            self._write(name, rows, set(self.folders.get(name, {})))
 
     def change(self, name: str, changes: DataFrame) -> DataFrame:
         """Apply rows with a ``change``: inserted, updated (in place of the row of that key), same (likewise,
@@ -131,8 +139,8 @@ class TableStore:
         """
         seen = Observation(name)
         kinds = [F.count_if(F.col("change") == kind).alias(kind) for kind in ("inserted", "updated", "removed")]
-        saved = self.keep(name, changes.observe(seen, *kinds))
-        self.counts[name] = Counts(**seen.get)
+        saved = self.keep(f"{name}-changes", changes, seen, *kinds)
+        self.counts[name] = Counts(*(seen.get[kind] for kind in ("inserted", "updated", "removed")))
         touched = self.partitions_of(name, saved)
         if touched:
             table = self.tables[name]
