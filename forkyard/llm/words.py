@@ -22,6 +22,9 @@ _WORD_START = r"[^\s\x00-\x20\x7f-\xa0\u1680\u180e\u2000-\u200f\u2028-\u202f\u20
 _STARTS_WORD = re.compile(_WORD_START)
 _BEFORE_WORD = re.compile(f" (?={_WORD_START})")
 
+#: Lines of other characters than white space and control characters, but for a space at the start.
+_LINES = re.compile(f" ?{_WORD_START}+(?:\n{_WORD_START}+)+")
+
 #: Distinct parts that one Python worker remembers; about 250 bytes each.
 REMEMBERED = 1_000_000
 #: Longer parts are rare and are not remembered.
@@ -50,7 +53,9 @@ class PartCache:
         runs = [text.split(" ") for text in batch]
         firsts = [run.pop(0) for run in runs]
         new = set().union(*runs).difference(known)
-        if odd := {part for part in new if not _STARTS_WORD.match(part)}:  # cut again, only before words
+        # Few characters start parts, so these are looked at, not every part.
+        no_word = {start for start in {part[:1] for part in new} if not _STARTS_WORD.match(start)}
+        if no_word and (odd := {part for part in new if part[:1] in no_word}):  # cut again, only before words
             for i, run in enumerate(runs):
                 if not odd.isdisjoint(run):
                     firsts[i], *runs[i] = _BEFORE_WORD.split(batch[i])
@@ -89,11 +94,12 @@ class TextTokenizer:
     def _encode_parts(self, parts: list[str]) -> list[bytes]:
         """Ids of each part.
 
-        A line end between two parts is a token of its own.  So parts without white space
-        inside go to the library together, and the ids are cut at the line ends.
+        A line end between two parts is a token of its own.  So parts without other white space
+        inside than single line ends go to the library together, and the ids are cut at the line
+        ends between the parts.
         """
         found = {part: None for part in parts}
-        plain = [part for part in found if part and part.isprintable() and " " not in part[1:]]
+        plain = [part for part in found if part and (part.isprintable() or _LINES.fullmatch(part)) and " " not in part[1:]]
         if len(self.line_end) == 4:
             line_end = int.from_bytes(self.line_end, "little")
             for start in range(0, len(plain), PARTS_AT_ONCE):
@@ -101,7 +107,9 @@ class TextTokenizer:
                 joined = self.library.encode_batch_fast(["\n".join(group)], add_special_tokens=False)[0]
                 ids = np.array(joined.ids, "<u4")
                 ends = np.flatnonzero(ids == line_end)
-                if len(ends) == len(group) - 1:
+                lines = np.cumsum([part.count("\n") + 1 for part in group])
+                if len(ends) == lines[-1] - 1:
+                    ends = ends[lines[:-1] - 1]
                     packed = ids.tobytes()
                     bounds = zip([0, *(4 * ends + 4).tolist()], [*(4 * ends).tolist(), len(packed)])
                     found.update((part, packed[a:b]) for part, (a, b) in zip(group, bounds))
