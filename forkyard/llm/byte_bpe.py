@@ -169,17 +169,19 @@ class RecursiveBpe:
         return ids
 
     def _encode_parts(self, parts: list[str]) -> list[bytes]:
-        """Ids of each run of words, many at a time."""
-        words = [[word.encode() for word in self.split.findall(part)] for part in parts]
-        distinct = sorted({word for run in words for word in run}, key=len)
-        ids: dict[bytes, bytes] = {}
+        """Ids of each run of words, many at a time.  A word that was a run of its own before is known."""
+        words = [self.split.findall(part) for part in parts]
+        ids = {word: self.parts.value(word[1:]) if word[0] == " " else None for run in words for word in run}
+        unknown = {word.encode(): word for word, known in ids.items() if known is None}
+        distinct = sorted(unknown, key=len)
         batch, size = [], 0
         for i, word in enumerate(distinct):
             batch.append(word)
             size += len(word)
             turns_long = i + 1 < len(distinct) and len(word) < LONG_WORD <= len(distinct[i + 1])
             if size >= BYTES_AT_ONCE or turns_long or i + 1 == len(distinct):
-                ids.update(zip(batch, self._contract(batch, CONTRACT if len(word) < LONG_WORD else CONTRACT_LONG)))
+                contracted = self._contract(batch, CONTRACT if len(word) < LONG_WORD else CONTRACT_LONG)
+                ids.update(zip(map(unknown.__getitem__, batch), contracted))
                 batch, size = [], 0
         return [b"".join(map(ids.__getitem__, run)) for run in words]
 

@@ -37,19 +37,26 @@ class PartCache:
     """What ``compute`` makes of the parts of texts, once for each distinct part.
 
     ``compute`` gets a list of parts, each with the space before it, and returns a value
-    for each.  When more than ``remembered`` parts are known, all are forgotten.
+    for each.  At most about ``remembered`` parts are kept: when half of that is reached, these
+    become the older ones, of which only those used again stay for longer.
     """
 
     def __init__(self, compute: Callable[[list[str]], list], remembered: int = REMEMBERED):
         self.compute = compute
         self.remembered = remembered
         self.known: dict[str, object] = {}
+        self.older: dict[str, object] = {}
+
+    def value(self, part: str) -> object | None:
+        """What is known of a part, given without the space before it."""
+        found = self.known.get(part)
+        return self.older.get(part) if found is None else found
 
     def look_up(self, batch: list[str]) -> tuple[list, list[list[str]], Mapping[str, object]]:
         """For each text, the value of what comes before its first cut and its other parts; and their values."""
-        known = self.known
-        if len(known) > self.remembered:
-            known.clear()
+        if len(self.known) > self.remembered // 2:
+            self.older, self.known = self.known, {}
+        known, older = self.known, self.older
         runs = [text.split(" ") for text in batch]
         firsts = [run.pop(0) for run in runs]
         new = set().union(*runs).difference(known)
@@ -60,6 +67,10 @@ class PartCache:
                 if not odd.isdisjoint(run):
                     firsts[i], *runs[i] = _BEFORE_WORD.split(batch[i])
             new = set().union(*runs).difference(known)
+        if older:
+            again = [part for part in new if part in older]
+            known.update(zip(again, map(older.__getitem__, again)))
+            new.difference_update(again)
         values = self.compute([*firsts, *(" " + part for part in new)])
         long = {}
         for part, value in zip(new, values[len(firsts) :]):
