@@ -28,10 +28,14 @@ def drop_low_scores(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each near-duplicate group, the one with the smallest id.  Rows without an id stay."""
-    groups = simhash.near_duplicates(docs.select("doc_id", "text"))
-    others = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each near-duplicate group, the first in the order of the files.
+
+    Rows are told apart by their places in the files, so repeated and missing ids do no harm.
+    """
+    rows = docs.withColumn("row_number_in_files", F.monotonically_increasing_id())
+    groups = simhash.near_duplicates(rows.select(F.col("row_number_in_files").alias("doc_id"), "text"))
+    others = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("row_number_in_files"))
+    return rows.join(others, "row_number_in_files", "left_anti").select(*docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -148,12 +148,13 @@ def judge(docs: DataFrame, rules: Rules = Rules(), text_col: str = "text", lang_
     * ``n_dup_lines``: lines with a word that equal an earlier line,
     * ``n_repeat_words``: words in three-word windows that the text has at least twice,
     * ``character_distance``, ``word_distance``: Jensen-Shannon distances from the
-      closest language, null for documents too short to tell or without references,
+      closest language, null for documents too short to tell or without a reference,
     * ``base_failed``: too few words or too many repeated ones,
     * ``kept``: neither that nor too far from every language.
 
-    A null text has no words and is not kept.  The language column only serves the
-    references; a document is compared with all of them.  All other columns and rows
+    A null text has no words and is not kept.  A document is compared with all
+    references, whatever its language says, but one in a language without common words
+    here is not held against theirs.  All other columns and rows
     stay as they are, but a column ``quality`` is replaced.  References are gathered
     when this is called.
     """
@@ -170,6 +171,9 @@ def judge(docs: DataFrame, rules: Rules = Rules(), text_col: str = "text", lang_
         ),
     )
 
+    # A text in a language without a list of common words has few of the others'.
+    has_reference = F.coalesce(F.col(lang_col).isin(*COMMON_WORDS), F.lit(True))
+
     def closest(distances: list[Column]) -> Column:
         return F.array_min(F.array(*distances)) if distances else F.lit(None).cast("double")
 
@@ -190,7 +194,7 @@ def judge(docs: DataFrame, rules: Rules = Rules(), text_col: str = "text", lang_
             classes[-1].cast("long").alias("n_symbols"),
             found["n_repeat_words"].alias("n_repeat_words"),
             F.when(n_words >= rules.characters_from, closest(by_characters)).alias("character_distance"),
-            F.when(n_words >= rules.words_from, closest(by_words)).alias("word_distance"),
+            F.when((n_words >= rules.words_from) & has_reference, closest(by_words)).alias("word_distance"),
             (
                 (n_words < rules.min_words) | (100 * found["n_repeat_words"] > rules.max_repeated * n_words)
             ).alias("base_failed"),
