@@ -54,38 +54,38 @@ def _let(value: Column, use) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def _blocks(values: Column, size: int = 256) -> Column:
+    """A filled array in pieces.  Results that grow by appending are built for each piece and then put
+    together, so that the time does not grow with the square of their number."""
+    return F.transform(F.sequence(F.lit(0), F.size(values) - 1, F.lit(size)), lambda i: F.slice(values, i + 1, F.lit(size)))
+
+
 def find_all(text: Column, pattern: str | Column) -> Column:
     """All matches from the left, without overlap: an array of ``start``, ``end`` and ``value``.
 
     Positions count characters from 0; the end is exclusive.
     """
+    spans = "array<struct<start:int,end:int,value:string>>"
 
-    def positions(matches: Column) -> Column:
-        def place(between: Column) -> Column:
-            # The lengths of all that lies before a match add up to its start.
-            steps = F.zip_with(F.slice(between, 1, F.size(matches)), matches, lambda gap, value: F.struct(
-                F.length(gap).alias("gap"), value.alias("value")
-            ))
-            nothing = F.array().cast("array<struct<start:int,end:int,value:string>>")
-            start = lambda done, step: F.coalesce(F.get(done, F.size(done) - 1)["end"], F.lit(0)) + step["gap"]
-            return F.aggregate(
-                steps,
-                nothing,
-                lambda done, step: F.concat(
-                    done,
-                    F.array(
-                        F.struct(
-                            start(done, step).alias("start"),
-                            (start(done, step) + F.length(step["value"])).alias("end"),
-                            step["value"].alias("value"),
-                        )
-                    ),
-                ),
-            )
+    def place(done: Column, step: Column) -> Column:
+        start = done["at"] + step["gap"]
+        end = start + F.length(step["value"])
+        span = F.struct(start.alias("start"), end.alias("end"), step["value"].alias("value"))
+        return F.struct(end.alias("at"), F.concat(done["found"], F.array(span)).alias("found"))
 
-        return F.when(F.size(matches) > 0, _let(F.split(text, pattern, -1), place)).otherwise(
-            F.array().cast("array<struct<start:int,end:int,value:string>>")
-        )
+    def place_block(done: Column, block: Column) -> Column:
+        begun = F.struct(done["at"].alias("at"), F.array().cast(spans).alias("found"))
+        return _let(F.aggregate(block, begun, place), lambda placed: F.struct(
+            placed["at"].alias("at"), F.concat(done["found"], F.array(placed["found"])).alias("found")))
+
+    def positions(matches: Column) -> Column:
+        # The lengths of all that lies before a match add up to its start.
+        steps = _let(F.split(text, pattern, -1), lambda between: F.zip_with(
+            F.slice(between, 1, F.size(matches)), matches,
+            lambda gap, value: F.struct(F.length(gap).alias("gap"), value.alias("value"))))
+        begun = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{spans}>").alias("found"))
+        placed = _let(steps, lambda filled: F.aggregate(_blocks(filled), begun, place_block, lambda done: F.flatten(done["found"])))
+        return F.when(F.size(matches) > 0, placed).otherwise(F.array().cast(spans))
 
     return _let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), positions)
 
@@ -322,19 +322,32 @@ def masked(text: Column, spans: Column, terms: Column) -> Column:
             none,
         ),
     )
-    begun = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+    def begin(at: Column) -> Column:
+        return F.struct(at.alias("at"), F.array().cast("array<string>").alias("parts"))
+
+    def mask_block(done: Column, block: Column) -> Column:
+        # Characters are counted from the start of the block's own stretch of text, not of the whole text.
+        first = done["at"]
+        last = F.greatest(first, F.array_max(F.transform(block, lambda mark: mark["end"])))
+
+        def mask(stretch: Column) -> Column:
+            def step(so_far: Column, mark: Column) -> Column:
+                before = F.substring(stretch, so_far["at"] - first + 1, mark["start"] - so_far["at"])
+                parts = F.when(
+                    mark["start"] >= so_far["at"], F.concat(so_far["parts"], F.array(before, mark["label"]))
+                ).otherwise(so_far["parts"])
+                return F.struct(F.greatest(so_far["at"], mark["end"]).alias("at"), parts.alias("parts"))
+
+            return F.aggregate(block, begin(first), step)
 
-    def step(done: Column, mark: Column) -> Column:
-        before = F.substring(text, done["at"] + 1, mark["start"] - done["at"])
-        parts = F.when(
-            mark["start"] >= done["at"], F.concat(done["parts"], F.array(before, mark["label"]))
-        ).otherwise(done["parts"])
-        return F.struct(F.greatest(done["at"], mark["end"]).alias("at"), parts.alias("parts"))
+        return _let(_let(F.substring(text, first + 1, last - first), mask), lambda masked: F.struct(
+            masked["at"].alias("at"), F.concat(done["parts"], F.array(F.array_join(masked["parts"], ""))).alias("parts")))
 
     def finish(done: Column) -> Column:
         return F.concat(F.array_join(done["parts"], ""), F.substring(text, done["at"] + 1, F.length(text)))
 
-    return F.when(F.size(marks) > 0, F.aggregate(F.sort_array(marks), begun, step, finish)).otherwise(text)
+    clean = _let(F.sort_array(marks), lambda ordered: F.aggregate(_blocks(ordered), begin(F.lit(0)), mask_block, finish))
+    return F.when(F.size(marks) > 0, clean).otherwise(text)
 
 
 def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
