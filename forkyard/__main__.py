@@ -12,14 +12,14 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from forkyard.plans import build, checks, staging
+from forkyard.plans import api_staging, balances, build, checks, expiry, order_reports, staging
 from forkyard.plans import queries as tables
 from forkyard.streaming import ingest, sales
 
 
 def available_queries() -> dict:
     found = {}
-    for module in (tables, staging, checks, ingest, sales):
+    for module in (tables, staging, api_staging, checks, balances, order_reports, expiry, ingest, sales):
         for name in dir(module):
             fn = getattr(module, name)
             if name == "warehouse" or name.startswith("_"):

@@ -150,3 +150,17 @@ class TableStore:
             new = saved.where("change != 'removed'").select(*table.typed())
             self._write(name, kept.unionByName(new), touched)
         return saved
+
+    def unused_files(self) -> DataFrame:
+        """Paths of the files that the last commit does not need: replaced partitions and what loads kept on their way.
+
+        Nothing here deletes them.  Until someone does, values that were replaced or erased can be
+        read in them.  While a load runs, or results of one are in use, its own files are needed too.
+        """
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(
+            [f"{self.root}/tables", f"{self.root}/loads"]).select("path")
+        used = [(f"{name}/{folder}/part={part}",) for name, parts in self.folders.items() for part, folders in parts.items()
+                for folder in folders]
+        current = self.spark.createDataFrame(used, "partition string")
+        partition = F.regexp_extract("path", "/tables/([^/]+/[^/]+/part=[^/]+)/[^/]+$", 1)
+        return files.withColumn("partition", partition).join(current, "partition", "left_anti").select("path")

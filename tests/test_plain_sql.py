@@ -4,12 +4,12 @@ import os
 
 import pytest
 
-from forkyard.plans import balances, checks, order_reports, staging
+from forkyard.plans import balances, checks, expiry, order_reports, staging
 from forkyard.plans import queries as tables
 from forkyard.plans.plain_sql import available, plain_sql
 from tests.compare import diff, duck, rows_of_duck, rows_of_spark
 
-MODULES = (tables, staging, checks, balances, order_reports)
+MODULES = (tables, staging, checks, balances, order_reports, expiry)
 
 
 def query(name):
