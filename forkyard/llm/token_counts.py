@@ -1,7 +1,8 @@
-"""Token counts per document, without making the ids."""
+"""Token counts per document, from the number of pieces of each distinct pre-token."""
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -11,35 +12,90 @@ from pyspark.sql import types as T
 
 from forkyard.llm.arrow import slices, texts
 from forkyard.llm.words import text_tokenizer
+from forkyard.sources.tables import new_work_folder
+
+#: So many of the most frequent pre-tokens go to every task; the others are joined.
+FREQUENT = 100_000
+#: Longer ones are always joined, which bounds what a task gets to about 20 MB.
+LONGEST_FREQUENT = 100
+
+
+def piece_counts(rows: DataFrame, tokenizer: str) -> DataFrame:
+    """Every distinct pre-token of the ``text`` column: ``part``, ``times`` in all texts, ``pieces``."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens = text_tokenizer(tokenizer)
+        for batch in slices(batches):
+            found = Counter()
+            for text in texts(batch.column(0)):
+                found.update(tokens.parts(text))
+            yield pa.RecordBatch.from_pydict({"part": pa.array(found, pa.string()), "times": pa.array(found.values(), pa.int64())})
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens = text_tokenizer(tokenizer)
+        for batch in slices(batches):
+            yield batch.append_column("pieces", pa.array(tokens.pieces(batch.column(0).to_pylist()), pa.int64()))
+
+    distinct = rows.select("text").mapInArrow(find, "part string, times long").groupBy("part").agg(F.sum("times").alias("times"))
+    return distinct.mapInArrow(count, "part string, times long, pieces long")
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Count the UTF-8 bytes and the tokens of every whole text.
 
-    Each Python worker counts the pieces of a distinct pre-token run (a word with
-    the space before it) once and multiplies by how often each text has it, so no
-    ids are kept and nothing is shuffled.
+    The pieces of each distinct pre-token (a word with the space before it and the marks after
+    it) are counted once for the whole corpus and joined to the frequencies of pre-tokens in each
+    document.  The most frequent ones would make hot keys, so every task gets their counts.
 
     Returns the id column, ``n_bytes`` and ``n_tokens``; other columns are not
     carried, so their names cannot clash.  A null or empty text has 0 of both.
     Null and repeated ids keep their rows; an empty table gives an empty result.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    spark = docs.sparkSession
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    folder = new_work_folder(spark, "pieces")
+    piece_counts(rows, tokenizer).write.parquet(folder)
+    counts = spark.read.parquet(folder)
+    short = counts.where(F.length("part") <= LONGEST_FREQUENT)
+    top = short.orderBy(F.desc("times"), "part").limit(FREQUENT).select("part", "pieces").toArrow()
+    frequent = spark.sparkContext.broadcast(dict(zip(*(column.to_pylist() for column in top.columns))))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = text_tokenizer(tokenizer)
+    schema = T.StructType([
+        T.StructField("row", T.LongType()), rows.schema["id"], T.StructField("n_bytes", T.LongType()),
+        T.StructField("n_tokens", T.LongType()), T.StructField("part", T.StringType()), T.StructField("times", T.LongType()),
+    ])
+
+    def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row for each document, with the tokens of its frequent parts, and one for each other part of it."""
+        tokens, known = text_tokenizer(tokenizer), frequent.value
         for batch in slices(batches):
-            found = texts(batch.column(1))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0),
-                    pa.array([len(text.encode()) for text in found], pa.int64()),
-                    pa.array(tokens.count(found), pa.int64()),
-                ],
-                names=["id", "n_bytes", "n_tokens"],
-            )
-
-    schema = T.StructType(
-        [rows.schema["id"], T.StructField("n_bytes", T.LongType()), T.StructField("n_tokens", T.LongType())]
-    )
-    return rows.mapInArrow(count, schema).withColumnRenamed("id", id_col)
+            found = texts(batch.column(2))
+            sums, owners, parts, times = [], [], [], []
+            for row, text in zip(batch.column(0).to_pylist(), found):
+                n_tokens = 0
+                for part, n in tokens.parts(text).items():
+                    pieces = known.get(part)
+                    if pieces is None:
+                        owners.append(row)
+                        parts.append(part)
+                        times.append(n)
+                    else:
+                        n_tokens += n * pieces
+                sums.append(n_tokens)
+            n, m = len(found), len(parts)
+            sizes = pa.array([len(text.encode()) for text in found], pa.int64())
+            none = pa.nulls(m, pa.int64())
+            for columns in (
+                [batch.column(0), batch.column(1), sizes, pa.array(sums, pa.int64()), pa.nulls(n, pa.string()), pa.nulls(n, pa.int64())],
+                [pa.array(owners, pa.int64()), pa.nulls(m, batch.column(1).type), none, none, pa.array(parts, pa.string()),
+                 pa.array(times, pa.int64())],
+            ):
+                yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+
+    # Rows of documents match no part; their own numbers spread them over the tasks of the join.
+    place = F.when(F.col("part").isNull(), F.col("row")).otherwise(F.xxhash64("part"))
+    found = rows.mapInArrow(frequencies, schema).withColumn("place", place)
+    joined = found.join(counts.select("part", F.xxhash64("part").alias("place"), "pieces"), ["place", "part"], "left")
+    n_tokens = F.coalesce("n_tokens", F.col("times") * F.col("pieces"))
+    return joined.groupBy("row").agg(
+        F.max("id").alias(id_col), F.max("n_bytes").alias("n_bytes"), F.sum(n_tokens).alias("n_tokens")).drop("row")

@@ -97,7 +97,6 @@ class TextTokenizer:
         self.special = [token["content"] for token in spec["added_tokens"]]
         self.line_end = self._encode("\n")
         self._ids = PartCache(self._encode_parts, remembered)
-        self._counts = PartCache(lambda parts: [len(ids) // 4 for ids in self._encode_parts(parts)], remembered)
 
     def _encode(self, text: str) -> bytes:
         return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
@@ -138,14 +137,21 @@ class TextTokenizer:
             for i, (first, run) in enumerate(zip(firsts, runs))
         ]
 
-    def count(self, texts: list[str]) -> list[int]:
-        """Each text's number of tokens: the pieces of each distinct part, times how often the text has it."""
-        whole = {i: len(self._encode(text)) // 4 for i, text in enumerate(texts) if self._whole(text)}
-        firsts, runs, pieces = self._counts.look_up(["" if i in whole else text for i, text in enumerate(texts)])
-        return [
-            whole[i] if i in whole else first + sum(times * pieces[part] for part, times in Counter(run).items())
-            for i, (first, run) in enumerate(zip(firsts, runs))
-        ]
+    def parts(self, text: str) -> dict[str, int]:
+        """The parts of a text that may be tokenised by themselves, and how often it has each."""
+        if self._whole(text):
+            return {text: 1}
+        first, *others = text.split(" ")
+        if not all(map(_STARTS_WORD.match, {part[:1] for part in others})):
+            first, *others = _BEFORE_WORD.split(text)
+        found = {" " + part: times for part, times in Counter(others).items()}
+        if first:
+            found[first] = found.get(first, 0) + 1
+        return found
+
+    def pieces(self, parts: list[str]) -> list[int]:
+        """The number of tokens of each part."""
+        return [len(ids) // 4 for ids in self._encode_parts(parts)]
 
 
 @lru_cache(maxsize=2)

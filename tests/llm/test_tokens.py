@@ -36,7 +36,9 @@ def ids(tokenizer):
     return lambda text: library.encode(text or "", add_special_tokens=False).ids
 
 
-def test_counts(docs, tokenizer, ids):
+@pytest.mark.parametrize("frequent", [0, 3, token_counts.FREQUENT])
+def test_counts(docs, tokenizer, ids, monkeypatch, frequent):
+    monkeypatch.setattr(token_counts, "FREQUENT", frequent)
     counted = sorted(tuple(r) for r in token_counts.count_tokens(docs.where("doc_id is not null"), tokenizer).collect())
     rows = docs.where("doc_id is not null").collect()
     assert counted == sorted((r.doc_id, len((r.text or "").encode()), len(ids(r.text))) for r in rows)
