@@ -2,100 +2,94 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from forkyard.llm.arrow import slices, texts
 from forkyard.llm.words import text_tokenizer
-from forkyard.sources.tables import new_work_folder
 
-#: So many of the most frequent pre-tokens go to every task; the others are joined.
-FREQUENT = 100_000
-#: Longer ones are always joined, which bounds what a task gets to about 20 MB.
-LONGEST_FREQUENT = 100
 
-
-def piece_counts(rows: DataFrame, tokenizer: str) -> DataFrame:
-    """Every distinct pre-token of the ``text`` column: ``part``, ``times`` in all texts, ``pieces``."""
-
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = text_tokenizer(tokenizer)
-        for batch in slices(batches):
-            found = Counter()
-            for text in texts(batch.column(0)):
-                found.update(tokens.parts(text))
-            yield pa.RecordBatch.from_pydict({"part": pa.array(found, pa.string()), "times": pa.array(found.values(), pa.int64())})
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = text_tokenizer(tokenizer)
-        for batch in slices(batches):
-            yield batch.append_column("pieces", pa.array(tokens.pieces(batch.column(0).to_pylist()), pa.int64()))
-
-    distinct = rows.select("text").mapInArrow(find, "part string, times long").groupBy("part").agg(F.sum("times").alias("times"))
-    return distinct.mapInArrow(count, "part string, times long, pieces long")
+def _lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values.astype(np.int32)))
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Count the UTF-8 bytes and the tokens of every whole text.
 
-    The pieces of each distinct pre-token (a word with the space before it and the marks after
-    it) are counted once for the whole corpus and joined to the frequencies of pre-tokens in each
-    document.  The most frequent ones would make hot keys, so every task gets their counts.
+    A pre-token here is a word with the space before it and the marks after it.  Documents are
+    turned into lists of which pre-token occurs where and how often.  The lists of a pre-token
+    meet in one task, which counts its pieces once and multiplies.  If they are too many for
+    one task, Spark splits them, and each of these tasks counts the pieces.  No ids are kept.
 
     Returns the id column, ``n_bytes`` and ``n_tokens``; other columns are not
     carried, so their names cannot clash.  A null or empty text has 0 of both.
     Null and repeated ids keep their rows; an empty table gives an empty result.
     """
-    spark = docs.sparkSession
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    folder = new_work_folder(spark, "pieces")
-    piece_counts(rows, tokenizer).write.parquet(folder)
-    counts = spark.read.parquet(folder)
-    short = counts.where(F.length("part") <= LONGEST_FREQUENT)
-    top = short.orderBy(F.desc("times"), "part").limit(FREQUENT).select("part", "pieces").toArrow()
-    frequent = spark.sparkContext.broadcast(dict(zip(*(column.to_pylist() for column in top.columns))))
-
-    schema = T.StructType([
-        T.StructField("row", T.LongType()), rows.schema["id"], T.StructField("n_bytes", T.LongType()),
-        T.StructField("n_tokens", T.LongType()), T.StructField("part", T.StringType()), T.StructField("times", T.LongType()),
-    ])
-
-    def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row for each document, with the tokens of its frequent parts, and one for each other part of it."""
-        tokens, known = text_tokenizer(tokenizer), frequent.value
+    document = [T.StructField("row", T.LongType()), rows.schema["id"], T.StructField("n_bytes", T.LongType())]
+    numbers = T.ArrayType(T.IntegerType())
+    listed = T.StructType([*document, T.StructField("part", T.StringType()), T.StructField("after", numbers),
+                           T.StructField("times", numbers)])
+    counted = T.StructType([*document, T.StructField("n_tokens", T.LongType())])
+
+    def list_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row for each document, and one for each distinct part of some documents: the first one's
+        ``row``, and how far ``after`` it the documents with this part are."""
+        tokens = text_tokenizer(tokenizer)
         for batch in slices(batches):
             found = texts(batch.column(2))
-            sums, owners, parts, times = [], [], [], []
-            for row, text in zip(batch.column(0).to_pylist(), found):
-                n_tokens = 0
-                for part, n in tokens.parts(text).items():
-                    pieces = known.get(part)
-                    if pieces is None:
-                        owners.append(row)
-                        parts.append(part)
-                        times.append(n)
-                    else:
-                        n_tokens += n * pieces
-                sums.append(n_tokens)
-            n, m = len(found), len(parts)
+            n, none = len(found), pa.nulls(len(found), pa.list_(pa.int32()))
             sizes = pa.array([len(text.encode()) for text in found], pa.int64())
-            none = pa.nulls(m, pa.int64())
-            for columns in (
-                [batch.column(0), batch.column(1), sizes, pa.array(sums, pa.int64()), pa.nulls(n, pa.string()), pa.nulls(n, pa.int64())],
-                [pa.array(owners, pa.int64()), pa.nulls(m, batch.column(1).type), none, none, pa.array(parts, pa.string()),
-                 pa.array(times, pa.int64())],
-            ):
-                yield pa.RecordBatch.from_arrays(columns, names=schema.names)
-
-    # Rows of documents match no part; their own numbers spread them over the tasks of the join.
-    place = F.when(F.col("part").isNull(), F.col("row")).otherwise(F.xxhash64("part"))
-    found = rows.mapInArrow(frequencies, schema).withColumn("place", place)
-    joined = found.join(counts.select("part", F.xxhash64("part").alias("place"), "pieces"), ["place", "part"], "left")
-    n_tokens = F.coalesce("n_tokens", F.col("times") * F.col("pieces"))
-    return joined.groupBy("row").agg(
-        F.max("id").alias(id_col), F.max("n_bytes").alias("n_bytes"), F.sum(n_tokens).alias("n_tokens")).drop("row")
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), sizes, pa.nulls(n, pa.string()), none, none], names=listed.names)
+
+            parts = [tokens.parts(text) for text in found]
+            number = {part: i for i, part in enumerate(dict.fromkeys(chain.from_iterable(parts)))}
+            which = np.fromiter(map(number.__getitem__, chain.from_iterable(parts)), np.int64)
+            times = np.fromiter(chain.from_iterable(each.values() for each in parts), np.int64)
+            place = batch.column(0).to_numpy()
+            after = np.repeat(place - place[0], [len(each) for each in parts])
+            order = np.argsort(which, kind="stable")
+            bounds = np.concatenate([[0], np.cumsum(np.bincount(which, minlength=len(number)))])
+            m = len(number)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(m, place[0])), pa.nulls(m, batch.column(1).type), pa.nulls(m, pa.int64()),
+                 pa.array(number, pa.string()), _lists(after[order], bounds), _lists(times[order], bounds)], names=listed.names)
+
+    def count_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Documents as they are, and the tokens that parts add to documents.  Equal parts follow each other."""
+        tokens = text_tokenizer(tokenizer)
+        pieces: dict[str, int] = {}
+        for batch in slices(batches):
+            is_document = batch.column(3).is_null()
+            whole, batch = batch.filter(is_document), batch.filter(pc.invert(is_document))
+            yield pa.RecordBatch.from_arrays(
+                [*whole.columns[:3], pa.array(np.zeros(whole.num_rows, np.int64))], names=counted.names)
+            if not batch.num_rows:
+                continue
+            parts = batch.column(3).to_pylist()
+            new = [part for part in dict.fromkeys(parts) if part not in pieces]
+            pieces |= zip(new, tokens.pieces(new))
+            lengths = batch.column(4).value_lengths().to_numpy()
+            place = np.repeat(batch.column(0).to_numpy(), lengths) + batch.column(4).flatten().to_numpy()
+            added = np.repeat([pieces[part] for part in parts], lengths) * batch.column(5).flatten().to_numpy()
+            places, which = np.unique(place, return_inverse=True)
+            sums = np.zeros(len(places), np.int64)
+            np.add.at(sums, which, added)
+            n = len(places)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(places), pa.nulls(n, batch.column(1).type), pa.nulls(n, pa.int64()), pa.array(sums)], names=counted.names)
+            pieces = {parts[-1]: pieces[parts[-1]]}
+
+    meeting = F.when(F.col("part").isNull(), F.col("row")).otherwise(F.xxhash64("part"))
+    lists = rows.mapInArrow(list_parts, listed).withColumn("meeting", meeting).hint("rebalance", "meeting").drop("meeting")
+    added = lists.sortWithinPartitions("part").mapInArrow(count_pieces, counted)
+    return added.groupBy("row").agg(
+        F.max("id").alias(id_col), F.max("n_bytes").alias("n_bytes"), F.sum("n_tokens").alias("n_tokens")).drop("row")
