@@ -276,9 +276,18 @@ class Warehouse:
     def dim_couriers(self) -> DataFrame:
         return self.courier_versions.drop("version")
 
+    @cached_property
+    def order_times(self) -> DataFrame:
+        """``final_status`` and ``order_ts`` of each order's latest version.  Where nothing else of
+        the orders is needed, only these columns are read and nothing is written."""
+        if "latest_orders" in self.__dict__:
+            return self.latest_orders.select("final_status", "order_ts")
+        o = self.feeds.order_docs.select("_id", "date", "final_status", "update_ts")
+        return latest_per_key(o, ["_id"], ["update_ts"]).select("final_status", to_second("date").alias("order_ts"))
+
     @cached_property
     def dim_timestamps(self) -> DataFrame:
-        finished = self.latest_orders.where(F.col("final_status").isin(*FINISHED)).select(F.col("order_ts").alias("ts"))
+        finished = self.order_times.where(F.col("final_status").isin(*FINISHED)).select(F.col("order_ts").alias("ts"))
         delivered = self.feeds.delivery_api.select(F.col("delivery_ts").alias("ts"))
         ts = finished.unionByName(delivered).where(F.col("ts").isNotNull()).distinct()
         parts = calendar_parts("ts")
