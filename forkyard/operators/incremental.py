@@ -9,8 +9,10 @@ so the filter reaches the parquet scan.
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import Any
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -62,6 +64,68 @@ def after_timestamp(df: DataFrame, col: str, cursor: Any, limit: int | None = No
     return rows.where(F.col(col) <= literal_like(edge, df.schema[col].dataType))
 
 
+class Backlog:
+    """Waiting rows written once in the order of ``col``, from which capped batches are taken one after another.
+
+    Batches are those of :func:`after_timestamp`: rows tied at an edge stay together.
+    """
+
+    #: Rows that a file holds.
+    FILE_ROWS = 100_000
+
+    def __init__(self, rows: DataFrame, col: str, folder: str):
+        self.spark, self.schema, self.col, self.folder = rows.sparkSession, rows.schema, col, folder
+        files = rows.count() // self.FILE_ROWS + 1
+        rows.repartitionByRange(files, col).sortWithinPartitions(col).write.parquet(folder)
+        found = self._read(folder).groupBy("_metadata.file_name").agg(F.min(col), F.max(col), F.count(F.lit(1))).collect()
+        #: Smallest and largest value, number of rows and name of each file.
+        self.files = sorted((low, high, n, name) for name, low, high, n in found)
+
+    def _read(self, *paths: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def _after(self, cursor: Any, rows: int) -> tuple[DataFrame | None, bool]:
+        """The next files after ``cursor``, with at least so many rows, and whether they are the last ones."""
+        names, unread = [], 0
+        left = [file for file in self.files if file[1] > cursor]
+        for low, _, n, name in left:
+            if unread >= rows:
+                break
+            names.append(f"{self.folder}/{name}")
+            unread += n if low > cursor else 0
+        found = self._read(*names).where(F.col(self.col) > literal_like(cursor, self.schema[self.col].dataType)) if names else None
+        return found, len(names) == len(left)
+
+    def batches(self, cursor: Any, limit: int, most: int) -> list[tuple[int, Any]]:
+        """Number of rows and largest value of the next batches after ``cursor``, about ``most`` of them."""
+        rows, last = self._after(cursor, limit * most)
+        if rows is None:
+            return []
+
+        def edges(frames):
+            held = 0
+            for frame in frames:
+                for value, n in zip(frame["value"], frame["n"]):
+                    held += n
+                    if held >= limit:
+                        yield pd.DataFrame({"n": [held], "value": [value]})
+                        held = 0
+            if held and last:
+                yield pd.DataFrame({"n": [held], "value": [value]})
+
+        counts = rows.groupBy(F.col(self.col).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+        counts = counts.coalesce(1).sortWithinPartitions("value")
+        return [tuple(row) for row in counts.mapInPandas(edges, T.StructType([T.StructField("n", T.LongType()), counts.schema["value"]])).collect()]
+
+    def numbered(self, cursor: Any, batches: list[tuple[int, Any]], name: str, first: int) -> DataFrame:
+        """The rows of the next batches after ``cursor`` with the number of their batch, counted from ``first``."""
+        value, kind = F.col(self.col), self.schema[self.col].dataType
+        rows, _ = self._after(cursor, sum(n for n, _ in batches))
+        edges = [literal_like(edge, kind) for _, edge in batches]
+        number = reduce(lambda total, edge: total + (value > edge).cast("long"), edges[:-1], F.lit(first).cast("long"))
+        return rows.where(value <= edges[-1]).withColumn(name, number)
+
+
 def advance(state: DataFrame, workflow_key: str, batch: DataFrame, col: str, kind: str = "ts") -> DataFrame:
     """Move one workflow's cursor to the largest ``col`` of ``batch``.
 
@@ -78,8 +142,10 @@ def advance(state: DataFrame, workflow_key: str, batch: DataFrame, col: str, kin
             F.lit(workflow_key).alias("workflow_key"), F.lit(None).cast("bigint").alias("last_loaded_id"),
             "last_loaded_ts",
         )
+    # One row per workflow, so a single task holds them and nothing is shuffled.
     return (
         state.unionByName(new)
+        .coalesce(1)
         .groupBy("workflow_key")
         .agg(F.max("last_loaded_id").alias("last_loaded_id"), F.max("last_loaded_ts").alias("last_loaded_ts"))
     )

@@ -11,21 +11,24 @@ splitting it into capped runs gives the same table.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from forkyard.functions.json import MICRO_TEXT, to_canonical_json
-from forkyard.functions.time import HISTORY_START
-from forkyard.operators.incremental import CURSOR_SCHEMA, advance, after_id, after_timestamp
+from forkyard.functions.time import HISTORY_START, ntz
+from forkyard.operators.incremental import CURSOR_SCHEMA, Backlog, advance, after_id, after_timestamp
 from forkyard.operators.latest import latest_per_key
 from forkyard.operators.merge import insert_missing, upsert
 from forkyard.operators.quality import enforce
 from forkyard.schemas import ENVELOPE, ORDER_DOCS
 from forkyard.sources.feeds import read_feed
-from forkyard.sources.tables import VersionedTable, new_work_folder, upsert_partitions
+from forkyard.sources.tables import VersionedTable, new_work_folder, no_table_yet, read_partitioned, upsert_partitions
 
 # Cursor start of document and delivery loads, and of id loads.
 START_TS = HISTORY_START
@@ -36,12 +39,13 @@ DELIVERY_FIELDS = ["order_id", "order_ts", "delivery_id", "courier_id", "address
                    "tip_sum"]
 
 
-def envelope(docs: DataFrame, id_col: str = "_id", ts_col: str = "update_ts") -> DataFrame:
+def envelope(docs: DataFrame, id_col: str = "_id", ts_col: str = "update_ts", beside: tuple[str, ...] = ()) -> DataFrame:
     """Each document row as ``(object_id, object_value, update_ts)``; keys sorted at every depth,
-    NULLs kept, timestamps as ``yyyy-MM-dd HH:mm:ss``."""
+    NULLs kept, timestamps as ``yyyy-MM-dd HH:mm:ss``.  Columns ``beside`` the document stay in front."""
     return docs.select(
+        *beside,
         F.col(id_col).alias("object_id"),
-        to_canonical_json(docs.schema).alias("object_value"),
+        to_canonical_json(docs.drop(*beside).schema).alias("object_value"),
         F.col(ts_col).alias("update_ts"),
     )
 
@@ -277,7 +281,7 @@ def scan_from_timestamp(spark: SparkSession, folder: str, cursor=dt.datetime(202
 
 
 def empty_cursors(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], CURSOR_SCHEMA)
+    return spark.range(0, numPartitions=1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in CURSOR_SCHEMA])
 
 
 # Staging workflows: (cursor key, feed, staged DataFrame builder, cursor column, kind).
@@ -326,6 +330,10 @@ def dds_cursor_advance(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------ capped catch-up
 
 
+# A capped load's saved cursors: one row per finished run, and one per merge.
+RUN_LOG = T.StructType([*CURSOR_SCHEMA, T.StructField("run", T.LongType()), T.StructField("merged", T.BooleanType())])
+
+
 @dataclass
 class RunReport:
     run_no: int
@@ -334,7 +342,7 @@ class RunReport:
 
 
 # Outbox ids per staging partition: new ids land in the newest partitions, so a
-# capped run rewrites one or two partitions instead of the whole table.
+# load rewrites these instead of the whole table.
 OUTBOX_IDS_PER_PARTITION = 1_000_000
 
 
@@ -348,34 +356,106 @@ def saved_cursor(cursors: VersionedTable, workflow: str, column: str, start):
     return start if row is None or row[0] is None else row[0]
 
 
+@dataclass(frozen=True)
+class CappedLoad:
+    """A load that takes its feed in capped runs, each upserted into one staging table.
+
+    A run's rows, one per key, lie in a folder of their own.  Saving the run's cursor makes them
+    part of the table, where they take the place of older rows with their keys.  :meth:`merge`
+    carries the finished runs into the partitions at ``root``/staging, all at once, so what a run
+    costs depends on its batch and not on the size of the table.
+    """
+
+    spark: SparkSession
+    root: str
+    workflow: str
+    column: str
+    kind: str
+    schema: T.StructType
+    keys: tuple[str, ...]
+    order_by: tuple[str, ...]
+    partition: Column
+
+    #: Runs whose rows are made ready in one go.
+    AHEAD = 50
+
+    def saved(self) -> Row:
+        """The saved ``cursor``, the number of the last finished run and that of the last ``merged`` one."""
+        try:
+            log = self.spark.read.schema(RUN_LOG).parquet(f"{self.root}/cursor")
+        except AnalysisException as err:
+            if not no_table_yet(err):
+                raise
+            log = self.spark.createDataFrame([], RUN_LOG)
+        return log.where(F.col("workflow_key") == self.workflow).agg(
+            F.max(f"last_loaded_{self.kind}").alias("cursor"), F.coalesce(F.max("run"), F.lit(0)).alias("run"),
+            F.coalesce(F.max(F.when(F.col("merged"), F.col("run"))), F.lit(0)).alias("merged")).first()
+
+    def save(self, cursor, run: int, merged: bool = False) -> None:
+        """Save a cursor after the data it covers: a single file, which appears whole or not at all."""
+        top = self.spark.range(1, numPartitions=1).select(
+            (F.lit(cursor) if self.kind == "id" else ntz(cursor)).alias(self.column))
+        state = advance(empty_cursors(self.spark), self.workflow, top, self.column, self.kind)
+        state.withColumns({"run": F.lit(run).cast("long"), "merged": F.lit(merged)}).write.mode("append").parquet(
+            f"{self.root}/cursor")
+
+    def runs(self, saved: Row) -> DataFrame | None:
+        """The rows of the finished runs that are not merged yet, if any."""
+        folders = [f"{self.root}/runs/run={run}" for run in range(saved.merged + 1, saved.run + 1)]
+        return self.spark.read.schema(self.schema).parquet(*folders) if folders else None
+
+    def table(self) -> DataFrame:
+        """The staging table as the last finished run left it."""
+        stored, runs = read_partitioned(self.spark, f"{self.root}/staging", self.schema), self.runs(self.saved())
+        return stored if runs is None else upsert(stored, runs, self.keys, self.order_by)
+
+    def merge(self) -> None:
+        saved = self.saved()
+        runs = self.runs(saved)
+        if runs is not None:
+            upsert_partitions(self.spark, f"{self.root}/staging", runs, [*self.keys], [*self.order_by], self.partition,
+                              self.schema)
+            self.save(saved.cursor, saved.run, merged=True)
+
+    def catch_up(self, feed: DataFrame, start, limit: int, stage: Callable[[DataFrame], DataFrame],
+                 resume: bool) -> list[RunReport]:
+        """Load ``feed`` until a run loads nothing; ``stage`` turns rows with their ``run`` into rows of the
+        table, one per run and key.
+
+        What is past the saved cursor is first written in the order of the cursor column, so the feed
+        is read a fixed number of times.  The final empty run is reported and keeps the cursor.
+        """
+        saved = self.saved() if resume else Row(cursor=None, run=0, merged=0)
+        cursor, run, reports = start if saved.cursor is None else saved.cursor, saved.run, []
+        past = after_id if self.kind == "id" else after_timestamp
+        backlog = Backlog(past(feed, self.column, cursor), self.column, f"{self.root}/backlog-{uuid.uuid4().hex[:12]}")
+        while batches := backlog.batches(cursor, limit, self.AHEAD):
+            rows = backlog.numbered(cursor, batches, "run", run + 1)
+            stage(rows.repartition("run")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+                "run").parquet(f"{self.root}/runs")
+            for count, cursor in batches:
+                run += 1
+                self.save(cursor, run)
+                reports.append(RunReport(len(reports) + 1, count, cursor))
+        self.merge()
+        return [*reports, RunReport(len(reports) + 1, 0, cursor)]
+
+
+def outbox_load(spark: SparkSession, root: str, schema: T.StructType) -> CappedLoad:
+    return CappedLoad(spark, root, "events_origin_to_stg", "id", "id", schema, ("id",), ("event_ts",), outbox_partition())
+
+
 def catch_up_outbox(spark: SparkSession, events: DataFrame, root: str, limit: int = 15_000,
                     resume: bool = False) -> list[RunReport]:
     """Load the outbox in capped runs until a run loads nothing.
 
     With ``resume``, go on from the cursor that an earlier call saved under ``root``.
 
-    Each run upserts its batch into the staging table at ``root``/staging,
-    rewriting only the id-range partitions the batch touches, and only then
-    saves the cursor at ``root``/cursor; the final empty run is reported and
-    keeps the cursor.
+    Each run upserts its batch into the staging table and only then saves the cursor
+    at ``root``/cursor; in the end ``root``/staging holds the table (see :class:`CappedLoad`).
     """
-    cursors = VersionedTable(spark, f"{root}/cursor", CURSOR_SCHEMA, new=not resume)
-    cursor = saved_cursor(cursors, "events_origin_to_stg", "last_loaded_id", START_ID)
-    version, reports = cursors.latest_version() or 0, []
-    while True:
-        batch = after_id(events, "id", cursor, limit).cache()
-        stats = batch.agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("m")).first()
-        n, top = int(stats["n"]), stats["m"]
-        version += 1
-        if n:
-            upsert_partitions(spark, f"{root}/staging", batch, ["id"], ["event_ts"], outbox_partition(),
-                              events.schema)
-            cursor = int(top)
-            cursors.commit(advance(cursors.read(), "events_origin_to_stg", batch, "id", "id"), version)
-        batch.unpersist()
-        reports.append(RunReport(len(reports) + 1, n, cursor))
-        if n == 0:
-            return reports
+    load = outbox_load(spark, root, events.schema)
+    return load.catch_up(events, START_ID, limit, lambda rows: latest_per_key(rows, ["run", "id"], ["event_ts"]), resume)
 
 
 def id_prefix_partition(chars: int = 3) -> Column:
@@ -383,8 +463,8 @@ def id_prefix_partition(chars: int = 3) -> Column:
 
     Any function of the key keeps all versions of a document in one partition.
     Ids that start with their creation time (as object ids do) put documents
-    created close together, which is what a cursor batch holds, into the same
-    few partitions, so a run rewrites little; other ids stay correct, only less
+    created close together, which is what a load holds, into the same
+    few partitions, so it rewrites little; other ids stay correct, only less
     local.  Attributes inside the document (such as the order date) are not
     used, since they may change or be missing between versions.
     """

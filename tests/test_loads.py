@@ -54,6 +54,23 @@ def test_capped_outbox_runs_rewrite_only_touched_partitions(spark, data_dir):
     assert rows_of_spark(staged) == rows_of_spark(staging.stg_bonus_events(spark, path))
 
 
+@pytest.mark.parametrize("name", ["bonus_events"])
+def test_capped_runs_read_the_feed_a_fixed_number_of_times(spark, data_dir, name):
+    feed = read_feed(spark, os.path.join(data_dir, "sf0.001"), name)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(frames):
+        for frame in frames:
+            read.add(frame.num_rows)
+            yield frame
+
+    rows = feed.count()
+    load = staging.catch_up_outbox if name == "bonus_events" else staging.catch_up_documents
+    reports = load(spark, feed.mapInArrow(counted, feed.schema), new_work_folder(spark, "test-reads"), limit=rows // 12)
+    assert len(reports) > 10 and sum(r.rows for r in reports) == rows
+    assert read.value <= 4 * rows
+
+
 def test_partitioned_upsert_equals_plain_upsert(spark):
     import datetime as dt
 
