@@ -471,6 +471,12 @@ def id_prefix_partition(chars: int = 3) -> Column:
     return F.substring("object_id", 1, chars)
 
 
+def document_load(spark: SparkSession, root: str, workflow: str = "ordersystem_orders_origin_to_stg",
+                  partition: Column | None = None) -> CappedLoad:
+    part = id_prefix_partition() if partition is None else partition
+    return CappedLoad(spark, root, workflow, "update_ts", "ts", ENVELOPE, ("object_id",), ("update_ts",), part)
+
+
 def catch_up_documents(spark: SparkSession, docs: DataFrame, root: str, limit: int = 10_000,
                        workflow: str = "ordersystem_orders_origin_to_stg",
                        partition: Column | None = None, resume: bool = False) -> list[RunReport]:
@@ -478,30 +484,14 @@ def catch_up_documents(spark: SparkSession, docs: DataFrame, root: str, limit: i
 
     A batch is extended through every row tied at its edge, so no tie is ever
     split; the cursor becomes the batch's largest ``update_ts``.  Each run
-    upserts into the staging table at ``root``/staging, rewriting only the
-    partitions its documents fall in (by ``partition``, an id prefix by
-    default), and only then saves the cursor.  With ``resume``, go on from the
-    cursor that an earlier call saved under ``root``.
+    upserts into the staging table and only then saves the cursor; in the end
+    ``root``/staging holds the table, partitioned by ``partition`` (an id prefix by
+    default; see :class:`CappedLoad`).  With ``resume``, go on from the cursor that
+    an earlier call saved under ``root``.
     """
-    part = id_prefix_partition() if partition is None else partition
-    cursors = VersionedTable(spark, f"{root}/cursor", CURSOR_SCHEMA, new=not resume)
-    cursor = saved_cursor(cursors, workflow, "last_loaded_ts", START_TS)
-    version, reports = cursors.latest_version() or 0, []
-    while True:
-        batch = after_timestamp(docs, "update_ts", cursor, limit).cache()
-        stats = batch.agg(F.count(F.lit(1)).alias("n"), F.max("update_ts").alias("m")).first()
-        n, top = int(stats["n"]), stats["m"]
-        version += 1
-        if n:
-            envelopes = envelope(latest_per_key(batch, ["_id"], ["update_ts"]))
-            upsert_partitions(spark, f"{root}/staging", envelopes, ["object_id"], ["update_ts"], part,
-                              ENVELOPE)
-            cursor = top
-            cursors.commit(advance(cursors.read(), workflow, batch, "update_ts", "ts"), version)
-        batch.unpersist()
-        reports.append(RunReport(len(reports) + 1, n, cursor))
-        if n == 0:
-            return reports
+    load = document_load(spark, root, workflow, partition)
+    return load.catch_up(docs, START_TS, limit, lambda rows: envelope(
+        latest_per_key(rows, ["run", "_id"], ["update_ts"]), beside=("run",)), resume)
 
 
 def catch_up_bonus_events(spark: SparkSession, folder: str) -> DataFrame:

@@ -54,7 +54,7 @@ def test_capped_outbox_runs_rewrite_only_touched_partitions(spark, data_dir):
     assert rows_of_spark(staged) == rows_of_spark(staging.stg_bonus_events(spark, path))
 
 
-@pytest.mark.parametrize("name", ["bonus_events"])
+@pytest.mark.parametrize("name", ["bonus_events", "order_docs"])
 def test_capped_runs_read_the_feed_a_fixed_number_of_times(spark, data_dir, name):
     feed = read_feed(spark, os.path.join(data_dir, "sf0.001"), name)
     read = spark.sparkContext.accumulator(0)
@@ -71,6 +71,30 @@ def test_capped_runs_read_the_feed_a_fixed_number_of_times(spark, data_dir, name
     assert read.value <= 4 * rows
 
 
+def test_stopped_capped_load_keeps_finished_runs(spark, data_dir, monkeypatch):
+    path = os.path.join(data_dir, "odd")
+    docs = read_feed(spark, path, "order_docs")
+    root = new_work_folder(spark, "test-stopped-runs")
+    save = staging.CappedLoad.save
+
+    def stop_at_third(load, cursor, run, merged=False):
+        if run == 3:
+            raise RuntimeError("stopped")
+        save(load, cursor, run, merged)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(staging.CappedLoad, "save", stop_at_third)
+        with pytest.raises(RuntimeError):
+            staging.catch_up_documents(spark, docs, root, limit=700)
+    load = staging.document_load(spark, root)
+    done = docs.where(docs["update_ts"] <= load.saved().cursor)
+    assert done.count() >= 1400
+    assert rows_of_spark(load.table()) == rows_of_spark(staging.staged_documents(done))
+    staging.catch_up_documents(spark, docs, root, limit=700, resume=True)
+    staged = read_partitioned(spark, f"{root}/staging", ENVELOPE)
+    assert rows_of_spark(staged) == rows_of_spark(load.table()) == rows_of_spark(staging.stg_orders(spark, path))
+
+
 def test_partitioned_upsert_equals_plain_upsert(spark):
     import datetime as dt
 
