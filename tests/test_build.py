@@ -111,3 +111,17 @@ def test_broken_feed_rows_are_set_aside_or_stop_the_load(spark, built):
         assert report[table] and rows_of_spark(found) == rows_of_spark(want)
     with pytest.raises(RuleViolation):
         build_warehouse(spark, Feeds.from_folder(spark, folder), new_work_folder(spark, "test-strict"), feed_rules="fail")
+
+
+def test_build_writes_each_shared_table_once(spark, data_dir, monkeypatch):
+    beside = []
+    materialize = Warehouse._maybe_materialize
+
+    def noted(warehouse, name, df):
+        beside.extend({name} & set(warehouse.materialize))
+        return materialize(warehouse, name, df)
+
+    monkeypatch.setattr(Warehouse, "_maybe_materialize", noted)
+    feeds = Feeds.from_folder(spark, os.path.join(data_dir, "sf0.001"))
+    build_warehouse(spark, feeds, new_work_folder(spark, "test-written-once"))
+    assert beside == ["ledger_rows"]
