@@ -65,19 +65,18 @@ class ForgettingWarehouse(StoredWarehouse):
         self._stage("stg_users", envelope(docs), "update_ts")
         super()._load_users(docs)
 
-    def _load_deliveries(self, rows: DataFrame | None) -> DataFrame:
+    def _load_deliveries(self, rows: DataFrame | None, links: DataFrame, new_couriers: bool) -> DataFrame:
         if rows is not None:
             forgotten = self.store.read("forgotten_deliveries").withColumn("forgotten", F.lit(True))
             rows = rows.join(forgotten, "delivery_id", "left").withColumn(
                 "address", F.when(F.col("forgotten").isNull(), F.col("address"))).select(*rows.columns)
             self._stage("stg_deliveries", delivery_objects(rows), "fetched_at")
-        return super()._load_deliveries(rows)
+        return super()._load_deliveries(rows, links, new_couriers)
 
     def _stage(self, name: str, rows: DataFrame, version: str) -> None:
         """Keep the latest version of each staged object."""
         keys = STAGED[name].keys
-        latest = self.store.keep(name, latest_per_key(rows, keys, [version]))
-        changes = row_changes(self.store.near(name, latest), latest, keys, partial=True)
+        changes = row_changes(self.store.near(name, rows), latest_per_key(rows, keys, [version]), keys, partial=True)
         self.store.change(name, changes.where(F.col("old").isNull() | (F.col(version) > F.col(f"old.{version}"))).drop("old"))
 
     def forget(self, feeds: Feeds, keep_from: dt.datetime) -> DataFrame:

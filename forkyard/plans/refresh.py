@@ -27,7 +27,7 @@ from forkyard.operators.merge import row_changes, same_keys
 from forkyard.operators.scd import revise_history
 from forkyard.plans.warehouse import FINISHED, Warehouse, sales_with_orders, settlement
 from forkyard.sources.feeds import Feeds
-from forkyard.sources.store import Counts, StoredTable, TableStore
+from forkyard.sources.store import Counts, StoredTable, TableStore, no_rows
 
 ITEMS = "array<struct<id string, name string, price decimal(14,2), quantity int>>"
 PAYMENTS = "array<struct<product_id string, bonus_payment decimal(19,5), bonus_grant decimal(19,5)>>"
@@ -67,7 +67,7 @@ TABLES = {
         "substring(delivery_key, 1, 3)"),
     "waiting_deliveries": StoredTable(
         "delivery_key string, order_key string, courier_id string, courier_name string, delivery_ts timestamp_ntz, "
-        "rate int, tip_sum decimal(14,2)"),
+        "rate int, tip_sum decimal(14,2)", ("delivery_key",), "substring(delivery_key, 1, 3)"),
     "transactions": StoredTable(
         f"event_id long, order_key string, order_date string, product_payments {PAYMENTS}", ("event_id", "order_key"),
         ORDERS_BY_ID),
@@ -145,7 +145,7 @@ class StoredWarehouse:
             self._load_names("dim_couriers", "courier_names", names)
         self._load_timestamps(orders, delivery_api)
         links = self._link_orders(orders)
-        deliveries = self._load_deliveries(delivery_api)
+        deliveries = self._load_deliveries(delivery_api, links, courier_api is not None)
         sales = self._load_sales(orders, links, bonus_events)
         if "settlement_report" in self.marts:
             self._settle(sales, links)
@@ -166,7 +166,7 @@ class StoredWarehouse:
 
     def _none(self, name: str) -> DataFrame:
         """No changes of a table."""
-        return self.spark.createDataFrame([], f"{TABLES[name].columns}, change string")
+        return no_rows(self.spark, f"{TABLES[name].columns}, change string")
 
     def _load_users(self, docs: DataFrame) -> None:
         """Type 1: the latest version with a name and a login."""
@@ -189,8 +189,8 @@ class StoredWarehouse:
         is_earlier = F.coalesce(F.col("first_order_ts") < F.col("old.first_order_ts"), F.col("old.first_order_ts").isNull())
         self.store.change("first_orders", earlier.where(is_earlier).drop("old"))
 
-        latest = self.store.keep("latest_orders", latest_per_key(rows, ["order_key"], ["update_ts"]))
-        changes = row_changes(self.store.near("orders", latest), latest, ["order_key"], partial=True)
+        latest = latest_per_key(rows, ["order_key"], ["update_ts"])
+        changes = row_changes(self.store.near("orders", rows), latest, ["order_key"], partial=True)
         changed = self.store.change("orders", changes.where(
             F.col("old").isNull() | (F.col("update_ts") > F.col("old.update_ts"))))
 
@@ -201,8 +201,7 @@ class StoredWarehouse:
                 "restaurant_id", F.col("item.id").alias("product_id"), F.col("item.name").alias("product_name"),
                 F.col("item.price").alias("product_price"), "seen_ts", F.lit(sign).alias("sign"))
 
-        prices = self.store.keep("item_prices", items("", 1).unionByName(items("old.", -1)))
-        self.store.append("item_prices", prices)
+        prices = self.store.append("item_prices", items("", 1).unionByName(items("old.", -1)))
         self._revise("dim_products", "item_prices", prices)
         return changed
 
@@ -223,8 +222,7 @@ class StoredWarehouse:
         self.store.change(history, revise_history(stored, rows, touched, keys, "seen_ts", values))
 
     def _load_names(self, history: str, observed: str, names: DataFrame) -> None:
-        names = self.store.keep(observed, names.distinct())
-        self.store.append(observed, names)
+        names = self.store.append(observed, names.distinct())
         self._revise(history, observed, names)
 
     def _load_restaurants(self, docs: DataFrame) -> None:
@@ -236,12 +234,13 @@ class StoredWarehouse:
         times = orders.where(F.col("order_status").isin(*FINISHED)).select(F.col("order_ts").alias("ts"))
         if deliveries is not None:
             times = times.unionByName(deliveries.select(F.col("delivery_ts").alias("ts")))
-        times = self.store.keep("times", times.where("ts is not null").distinct())
-        self._insert("dim_timestamps", times)
+        self._insert("dim_timestamps", times.where("ts is not null").distinct())
 
     def _insert(self, name: str, rows: DataFrame) -> DataFrame:
         """Add those rows whose key the table does not hold."""
         keys = TABLES[name].keys
+        if self.store.folders.get(name):
+            rows = self.store.keep(f"new-{name}", rows)  # read twice below
         held = self.store.near(name, rows).select(*keys)
         return self.store.change(name, rows.join(held, same_keys(rows, held, keys), "left_anti").withColumn("change", F.lit("inserted")))
 
@@ -261,7 +260,7 @@ class StoredWarehouse:
         restaurants = self.dim_restaurants().select(
             F.col("restaurant_id").alias("r_id"), "restaurant_name", F.col("active_from").alias("r_from"), F.col("active_to").alias("r_to"))
         times = self.store.near("dim_timestamps", candidates.select(F.col("order_ts").alias("ts")))
-        new = candidates.join(held.select("order_key"), "order_key", "left_anti")
+        new = candidates.join(held, same_keys(candidates, held, ["order_key"]), "left_anti")
         linked = new.join(users, new["user_id"] == users["u_id"], "left")
         linked = join_as_of(linked, restaurants, [("restaurant_id", "r_id")], "order_ts", "left", "r_from", "r_to")
         linked = linked.join(times, linked["order_ts"] == times["ts"], "left")
@@ -271,29 +270,41 @@ class StoredWarehouse:
         inserted = linked.where("resolved").withColumn("change", F.lit("inserted"))
         return self.store.change("dim_orders", updated.unionByName(inserted.select(*updated.columns)))
 
-    def _load_deliveries(self, rows: DataFrame | None) -> DataFrame:
-        """Add deliveries whose courier is known, and their facts once the order is."""
+    def _load_deliveries(self, rows: DataFrame | None, links: DataFrame, new_couriers: bool) -> DataFrame:
+        """Add deliveries whose courier is known, and their facts once the order is.
+
+        Of those that wait, only the ones that this load's couriers or orders may resolve are tried again.
+        """
         waiting = self.store.read("waiting_deliveries")
-        candidates = waiting.withColumn("held", F.col("courier_name").isNotNull())
+        retried = waiting
+        if not new_couriers:
+            linked_now = links.where("change = 'inserted'").select("order_key")
+            retried = waiting.where("courier_name is not null").join(linked_now, "order_key", "left_semi").select(*waiting.columns)
+        candidates = retried.withColumns({"held": F.col("courier_name").isNotNull(), "waited": F.lit(True)})
+        ordered = retried.select("order_key")
         if rows is not None:
-            first = first_per_key(rows.select(
+            rows = rows.select(
                 F.col("delivery_id").alias("delivery_key"), F.col("order_id").alias("order_key"), "courier_id",
-                "delivery_ts", "rate", "tip_sum", "fetched_at"), ["delivery_key"], ["fetched_at"])
-            first = self.store.keep("first_deliveries", first)
-            known = self.store.near("dim_deliveries", first).select("delivery_key").unionByName(waiting.select("delivery_key"))
-            first = first.join(known, "delivery_key", "left_anti")
+                "delivery_ts", "rate", "tip_sum", "fetched_at")
+            ordered = ordered.unionByName(rows.select("order_key"))
+            known = self.store.near("dim_deliveries", rows).select("delivery_key").unionByName(waiting.select("delivery_key"))
+            first = first_per_key(rows, ["delivery_key"], ["fetched_at"])
+            first = first.join(known, same_keys(first, known, ["delivery_key"]), "left_anti")
             candidates = candidates.unionByName(first.withColumns(
-                {"held": F.lit(False), "courier_name": F.lit(None).cast("string")}).drop("fetched_at"))
-        candidates = self.store.keep("delivery_candidates", candidates)
+                {"held": F.lit(False), "waited": F.lit(False), "courier_name": F.lit(None).cast("string")}).drop("fetched_at"))
         couriers = self.dim_couriers().select(
             F.col("courier_id").alias("c_id"), F.col("courier_name").alias("c_name"), F.col("active_from").alias("c_from"),
             F.col("active_to").alias("c_to"))
         linked = join_as_of(candidates, couriers, [("courier_id", "c_id")], "delivery_ts", "left", "c_from", "c_to")
-        orders = self.store.near("dim_orders", candidates).select("order_key", "order_ts")
+        orders = self.store.near("dim_orders", ordered).select("order_key", "order_ts")
         linked = linked.join(orders, "order_key", "left").withColumn("loaded", F.col("held") | F.col("c_id").isNotNull())
-        linked = self.store.keep("delivery_links", linked.withColumn("courier_name", F.coalesce("courier_name", "c_name")))
+        linked = self.store.keep("delivery_links", linked.withColumn("courier_name", F.coalesce("courier_name", "c_name")).select(
+            *waiting.columns, "order_ts", "held", "waited", "loaded"))
         self.store.change("dim_deliveries", linked.where("loaded and not held").withColumn("change", F.lit("inserted")))
-        self.store.replace("waiting_deliveries", linked.where("not loaded or order_ts is null"))
+        waits = F.expr("not loaded or order_ts is null")
+        change = F.when(waits & ~F.col("waited"), "inserted").when(~waits & F.col("waited"), "removed").when(
+            F.expr("waited and loaded and not held"), "updated")
+        self.store.change("waiting_deliveries", linked.select(*waiting.columns, change.alias("change")).where("change is not null"))
         # A delivery without a rating or a tip is never loaded into the fact.
         facts = linked.where("loaded and order_ts is not null and rate is not null and tip_sum is not null")
         return self.store.change("fct_order_deliveries", facts.withColumn("change", F.lit("inserted")))
@@ -305,7 +316,7 @@ class StoredWarehouse:
             rows = events.where("event_type = 'bonus_transaction'").select(F.col("id").alias("event_id"), "event_ts", "event_value")
             usable = parse_bonus_transactions(latest_per_key(rows, ["event_id"], ["event_ts"])).where("reason is null")
             paid = usable.select("event_id", F.col("order_id").alias("order_key"), "order_date", "product_payments")
-            paid = self._insert("transactions", self.store.keep("new_transactions", paid.where("order_key is not null")))
+            paid = self._insert("transactions", paid.where("order_key is not null"))
             touched = touched.unionByName(paid.select("order_key"))
         touched = self.store.keep("touched_orders", touched.distinct())
         partitions = self.store.partitions_of("orders", touched)
@@ -319,7 +330,7 @@ class StoredWarehouse:
         w.__dict__["dim_products"] = self.dim_products()
         # A fact is stored by the time that its order was first linked with.
         lines = w.fct_product_sales.join(known.select("order_key", "order_ts"), "order_key")
-        return self._insert("fct_product_sales", self.store.keep("sales", lines))
+        return self._insert("fct_product_sales", lines)
 
     def _settle(self, sales: DataFrame, links: DataFrame) -> None:
         """Settle again the restaurant-days with new sales or with orders of another status."""

@@ -1,7 +1,8 @@
 """Stored tables that a load changes together.
 
-A load rewrites only the partitions that it touches, into a folder of its own, and a
-small commit file then makes them the current ones, together with the load's cursors.
+A load writes its changes once, by partition, into a folder of its own.  Partitions that only
+gain rows take that folder as it is; only those with replaced or removed rows are written anew.
+A small commit file then makes all this current, together with the load's cursors.
 No stored file is replaced: a load that stops half way changes nothing, and the next one
 starts from the last commit.  One load at a time may write to a store.
 """
@@ -15,13 +16,21 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forkyard.operators.merge import same_keys
 from forkyard.sources.tables import no_table_yet
 
+#: A partition in this many folders is written anew, into one, when it next gains rows.
+MOST_FOLDERS = 8
+
+
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table that Spark knows to be empty when it plans, so that it drops joins with it."""
+    return spark.createDataFrame([], schema).limit(0)
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -93,62 +102,77 @@ class TableStore:
         columns, folders = self.tables[name].columns, self.folders.get(name, {})
         chosen = folders if partitions is None else partitions & set(folders)
         paths = [f"{self.root}/tables/{name}/{folder}/part={part}" for part in sorted(chosen) for folder in folders[part]]
-        return self.spark.read.schema(columns).parquet(*paths) if paths else self.spark.createDataFrame([], columns)
+        return self.spark.read.schema(columns).parquet(*paths) if paths else no_rows(self.spark, columns)
 
     def near(self, name: str, rows: DataFrame) -> DataFrame:
         """The stored rows in those partitions that ``rows`` belong to."""
+        if not self.folders.get(name):
+            return self.read(name)
         return self.read(name, self.partitions_of(name, rows))
 
-    def keep(self, name: str, rows: DataFrame, seen: Observation | None = None, *metrics: Column) -> DataFrame:
+    def keep(self, name: str, rows: DataFrame) -> DataFrame:
         """Write an intermediate result of the load once, and read it back.
 
         Without rows, the result is a constant, so that Spark drops the steps that depend on it.
         """
         path = f"{self.root}/loads/{self.load}/{name}"
-        seen = seen or Observation(name)
-        rows.observe(seen, F.count(F.lit(1)).alias("rows"), *metrics).write.parquet(path)
-        if not seen.get["rows"]:
-            return self.spark.createDataFrame([], rows.schema)
-        return self.spark.read.schema(rows.schema).parquet(path)
-
-    def _write(self, name: str, rows: DataFrame, replaced: set[str]) -> None:
-        path = f"{self.root}/tables/{name}/{self.load}"
-        dealt = rows.select(*self.tables[name].typed()).withColumn("part", self._partition(name)).hint("rebalance", "part")
-        dealt.write.partitionBy("part").parquet(path)
+        rows.write.parquet(path)
+        kept = self.spark.read.schema(rows.schema).parquet(path)
+        return no_rows(self.spark, rows.schema) if kept.isEmpty() else kept
+
+    def _write(self, name: str, rows: DataFrame, folder: str) -> set[str]:
+        """Write rows by partition into a folder of a table; returns the partitions that have some."""
+        path = f"{self.root}/tables/{name}/{folder}"
+        rows.withColumn("part", self._partition(name)).hint("rebalance", "part").write.partitionBy("part").parquet(path)
         files = self.spark.read.schema(self.tables[name].columns).parquet(path).inputFiles()
-        folders = {part: paths for part, paths in self.folders.get(name, {}).items() if part not in replaced}
-        for part in {re.search(r"/part=([^/]+)/", file).group(1) for file in files}:
-            folders[part] = [*folders.get(part, []), self.load]
+        return {re.search(r"/part=([^/]+)/", file).group(1) for file in files}
+
+    def _use(self, name: str, folder: str, parts: set[str], replaced: set[str]) -> None:
+        """Let partitions of a table have their rows in a folder too, after dropping what the replaced ones had."""
+        folders = {part: held for part, held in self.folders.get(name, {}).items() if part not in replaced}
+        for part in parts:
+            folders[part] = [*folders.get(part, []), folder]
         self.folders = {**self.folders, name: folders}
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table without a key."""
-        if not rows.isEmpty():
-            self._write(name, rows, set())
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add rows to a table without a key.  Returns them as written."""
+        parts = self._write(name, rows.select(*self.tables[name].typed()), self.load)
+        self._use(name, self.load, parts, set())
+        return self._written(name, self.load, parts, self.tables[name].columns)
+
+    def _written(self, name: str, folder: str, parts: set[str], schema: StructType | str) -> DataFrame:
+        paths = [f"{self.root}/tables/{name}/{folder}/part={part}" for part in sorted(parts)]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Put ``rows`` in the place of all rows of a table."""
         if self.folders.get(name) or not rows.isEmpty():
-            self._write(name, rows, set(self.folders.get(name, {})))
+            parts = self._write(name, rows.select(*self.tables[name].typed()), self.load)
+            self._use(name, self.load, parts, set(self.folders.get(name, {})))
 
     def change(self, name: str, changes: DataFrame) -> DataFrame:
-        """Apply rows with a ``change``: inserted, updated (in place of the row of that key), same (likewise,
-        but not counted) or removed.
+        """Apply rows with a ``change``: inserted (the table holds no row of that key), updated (in place of
+        the row of that key), same (likewise, but not counted) or removed.
 
-        They are counted while they are written.  Returns them as written.
+        Returns them as written.
         """
-        seen = Observation(name)
-        kinds = [F.count_if(F.col("change") == kind).alias(kind) for kind in ("inserted", "updated", "removed")]
-        saved = self.keep(f"{name}-changes", changes, seen, *kinds)
-        self.counts[name] = Counts(*(seen.get[kind] for kind in ("inserted", "updated", "removed")))
-        touched = self.partitions_of(name, saved)
-        if touched:
-            table = self.tables[name]
-            keys = saved.select(*table.keys)
-            stored = self.read(name, touched)
+        table = self.tables[name]
+        types = {field.name: field.dataType for field in StructType.fromDDL(table.columns)}
+        changes = changes.select(*[F.col(c).cast(types[c]).alias(c) if c in types else F.col(c) for c in changes.columns])
+        touched = self._write(name, changes, self.load)
+        saved = self._written(name, self.load, touched, changes.schema)
+        # As many rows as partitions, times the kinds of change.
+        counts = saved.groupBy(self._partition(name).alias("part"), "change").count().collect() if touched else []
+        self.counts[name] = Counts(*(sum(n for _, change, n in counts if change == kind) for kind in ("inserted", "updated", "removed")))
+        held = self.folders.get(name, {})
+        merged = {part for part, change, _ in counts if change != "inserted" or len(held.get(part, [])) >= MOST_FOLDERS}
+        self._use(name, self.load, touched - merged, set())
+        if merged:
+            stored, new = self.read(name, merged), self._written(name, self.load, merged, changes.schema)
+            keys = new.where("change != 'inserted'").select(*table.keys)
             kept = stored.join(keys, same_keys(stored, keys, table.keys), "left_anti")
-            new = saved.where("change != 'removed'").select(*table.typed())
-            self._write(name, kept.unionByName(new), touched)
+            rows = kept.unionByName(new.where("change != 'removed'").select(*table.typed()))
+            self._use(name, f"{self.load}-merged", self._write(name, rows, f"{self.load}-merged"), merged)
         return saved
 
     def unused_files(self) -> DataFrame:

@@ -12,9 +12,10 @@ from forkyard.operators.scd import history, revise_history
 from forkyard.plans.refresh import CURSORS, StoredWarehouse
 from forkyard.plans.warehouse import Warehouse
 from forkyard.sources.feeds import Feeds
-from forkyard.sources.store import StoredTable, TableStore
+from forkyard.sources.store import MOST_FOLDERS, StoredTable, TableStore
 from forkyard.sources.tables import new_work_folder
 from tests.compare import diff, rows_of_spark
+from tests.test_edge_cases import C1, R1
 from tests.test_edge_cases import feeds as small_feeds
 
 TABLES = ("dim_users", "dim_restaurants", "dim_couriers", "dim_products", "dim_timestamps", "dim_orders", "dim_deliveries",
@@ -113,3 +114,38 @@ def test_a_load_that_stops_changes_nothing(spark):
     stopped.change("t", rows(("b1", None, "removed"), (None, None, "removed")))
     stopped.commit()
     assert sorted(r.id for r in TableStore(spark, root, tables).read("t").collect()) == ["a1", "a2"]
+
+
+def test_new_rows_join_a_partition_without_rewriting_it(spark):
+    store = TableStore(spark, new_work_folder(spark, "test-store-added"), {"t": StoredTable("id string, n int", ("id",), "substring(id, 1, 1)")})
+
+    def load(*rows):
+        store.change("t", spark.createDataFrame(rows, "id string, n int, change string"))
+        store.commit()
+        return store.folders["t"]["pa"]
+
+    first = load(("a1", 1, "inserted"))
+    assert load(("a2", 1, "inserted"))[:1] == first and len(store.folders["t"]["pa"]) == 2
+    # A replaced row needs a new copy of its partition, and so does one spread over many folders.
+    assert len(load(("a1", 2, "updated"), ("a3", 1, "inserted"))) == 1
+    counts = [len(load((f"a{n}", 1, "inserted"))) for n in range(4, 4 + MOST_FOLDERS)]
+    assert max(counts) == MOST_FOLDERS and counts[-1] == 1
+    assert sorted(tuple(r) for r in store.read("t").collect()) == sorted([("a1", 2), *((f"a{n}", 1) for n in range(2, 4 + MOST_FOLDERS))])
+
+
+def test_waiting_deliveries_are_only_written_when_they_change(spark):
+    orders = [("o1", "2024-03-01 12:00:00", "CLOSED", "r1", [("p1", "100.00", 1)], "2024-03-01 13:00:00")]
+    deliveries = [("d1", "o1", "c1", "2024-03-01 12:30:00", 5, "3.50", "2024-03-02 00:00:00")]
+    source = small_feeds(spark, orders, R1, C1, deliveries)
+    stored = StoredWarehouse(spark, new_work_folder(spark, "test-waiting-deliveries"), marts=())
+    stored.load(delivery_api=source.delivery_api)
+    waiting = stored.store.folders["waiting_deliveries"]
+    stored.load(order_docs=source.order_docs, restaurant_docs=source.restaurant_docs, user_docs=source.user_docs)
+    assert waiting and stored.store.folders["waiting_deliveries"] == waiting
+    assert stored.load(courier_api=source.courier_api)["fct_order_deliveries"].inserted == 1
+    assert stored.store.read("waiting_deliveries").isEmpty()
+    # Here the courier comes first and the order last.
+    stored = StoredWarehouse(spark, new_work_folder(spark, "test-waiting-orders"), marts=())
+    stored.load(delivery_api=source.delivery_api, courier_api=source.courier_api)
+    last = stored.load(order_docs=source.order_docs, restaurant_docs=source.restaurant_docs, user_docs=source.user_docs)
+    assert last["fct_order_deliveries"].inserted == 1 and stored.store.read("waiting_deliveries").isEmpty()
