@@ -125,3 +125,11 @@ def test_build_writes_each_shared_table_once(spark, data_dir, monkeypatch):
     feeds = Feeds.from_folder(spark, os.path.join(data_dir, "sf0.001"))
     build_warehouse(spark, feeds, new_work_folder(spark, "test-written-once"))
     assert beside == ["ledger_rows"]
+
+
+def test_parsed_outbox_can_be_written_once_for_several_builds(spark, data_dir):
+    feeds = Feeds.from_folder(spark, os.path.join(data_dir, "sf0.001"))
+    first = Warehouse(feeds, materialize=("usable_transactions",))
+    written = first.usable_transactions
+    assert written.inputFiles() and not set(written.inputFiles()) & set(feeds.bonus_events.inputFiles())
+    assert written.count() == Warehouse(feeds).bonus_transactions.where("reason is null").count()
