@@ -151,7 +151,8 @@ class StoredWarehouse:
             self._settle(sales, links)
         if "courier_ledger" in self.marts:
             self._pay_couriers(sales, deliveries)
-        counts = self.store.counts
+        # What waits is not loaded yet, so it is not reported.
+        counts = {name: count for name, count in self.store.counts.items() if not name.startswith("waiting_")}
         if cursors is not None:
             self.store.cursors = cursors
         self.store.commit()
