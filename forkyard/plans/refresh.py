@@ -330,8 +330,8 @@ class StoredWarehouse:
         w.__dict__["dim_orders"] = known
         w.__dict__["dim_products"] = self.dim_products()
         # A fact is stored by the time that its order was first linked with.
-        lines = w.fct_product_sales.join(known.select("order_key", "order_ts"), "order_key")
-        return self._insert("fct_product_sales", lines)
+        lines = w.linked_lines.withColumn("order_ts", F.col("linked_ts"))
+        return self._insert("fct_product_sales", lines.select(*TABLES["fct_product_sales"].typed()))
 
     def _settle(self, sales: DataFrame, links: DataFrame) -> None:
         """Settle again the restaurant-days with new sales or with orders of another status."""

@@ -92,3 +92,16 @@ def test_date_text_must_match_and_duplicate_lines_take_the_first(spark):
     events = [("o1", "2024-03-01 09:00:00", [("p1", 0, 1)]), ("o2", "2024-03-01T11:00:00", [("p2", 0, 1)])]
     sales = Warehouse(feeds(spark, orders, R1, events=events)).fct_product_sales.collect()
     assert [(s["order_key"], s["count"], s["total_sum"]) for s in sales] == [("o1", 1, D("100.00"))]
+
+
+def test_matched_payments_stay_dealt_out_by_order(spark):
+    """Joining them to another table by order id moves that table alone."""
+    orders = [("o1", "2024-03-01 09:00:00", "CLOSED", "r1", [("p1", "100.00", 1)], "2024-03-01 10:00:00")]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        paid = Warehouse(feeds(spark, orders, R1), materialize=()).matched_payments
+        other = spark.range(10).selectExpr("cast(id as string) as order_id")
+        moves = [rows._jdf.queryExecution().executedPlan().toString().count("Exchange ") for rows in (paid, paid.join(other, "order_id"))]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert moves[1] == moves[0] + 1
