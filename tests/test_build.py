@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from forkyard.operators.quality import RuleViolation
 from forkyard.plans import queries
@@ -58,7 +59,6 @@ def test_duplicate_mart_keys_fail_the_load(spark, built):
 
 
 def test_marts_follow_stored_facts_after_a_correction(spark, data_dir):
-    from pyspark.sql import functions as F
 
     from forkyard.plans.checks import reconcile
     from forkyard.plans.warehouse import sales_with_orders
@@ -127,6 +127,16 @@ def test_build_writes_each_shared_table_once(spark, data_dir, monkeypatch):
     assert beside == ["ledger_rows"]
 
 
+def test_build_goes_on_from_the_staged_outbox(spark, data_dir):
+    feeds = Feeds.from_folder(spark, os.path.join(data_dir, "sf0.001"))
+    feeds = feeds.replace(bonus_events=feeds.bonus_events.withColumn("id", F.expr("if(id % 9 = 0, -id - 1, id)")))
+    want = rows_of_spark(Warehouse(feeds).bonus_transactions)
+    warehouse = Warehouse(feeds)
+    WarehouseWriter(spark, warehouse, new_work_folder(spark, "test-staged-outbox")).write_staging(feeds)
+    assert any("/stg_bonus_events/" in file for file in warehouse.bonus_transactions.inputFiles())
+    assert rows_of_spark(warehouse.bonus_transactions) == want
+
+
 def test_parsed_outbox_can_be_written_once_for_several_builds(spark, data_dir):
     feeds = Feeds.from_folder(spark, os.path.join(data_dir, "sf0.001"))
     first = Warehouse(feeds, materialize=("usable_transactions",))
