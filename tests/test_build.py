@@ -59,7 +59,6 @@ def test_duplicate_mart_keys_fail_the_load(spark, built):
 
 
 def test_marts_follow_stored_facts_after_a_correction(spark, data_dir):
-
     from forkyard.plans.checks import reconcile
     from forkyard.plans.warehouse import sales_with_orders
 
