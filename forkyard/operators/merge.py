@@ -94,3 +94,19 @@ def row_changes(before: DataFrame, after: DataFrame, keys: Sequence[str], tracke
     marked = both.withColumn("change", change).where(F.col("change").isNotNull())
     row = F.coalesce("new", "old")
     return marked.select(*[row[c].alias(c) for c in columns], "change", "old")
+
+
+def beside_stored(stored: DataFrame, rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], pick=F.max) -> DataFrame:
+    """One of ``rows`` per key, the latest by ``order_by``, with the other columns of its ``stored`` row as ``old``.
+
+    ``change`` is inserted if nothing is stored for the key, else updated.  With ``pick=F.min`` the first row is
+    taken.  Both tables are grouped together, so that each is dealt out once; a join after picking would deal out
+    the picked rows anew, as its null-safe keys are not those of the grouping.
+    """
+    others = [c for c in rows.columns if c not in keys and c not in order_by]
+    old = F.struct(*[c for c in stored.columns if c not in keys])
+    sides = stored.select(*keys, old.alias("old"), F.lit(None).alias("new")).union(
+        rows.select(*keys, F.lit(None).alias("old"), F.struct(*order_by, *others).alias("new")))
+    both = sides.groupBy(*keys).agg(F.max("old").alias("old"), pick("new").alias("new")).where(F.col("new").isNotNull())
+    change = F.when(F.col("old").isNull(), "inserted").otherwise("updated")
+    return both.select(*[F.col(c if c in keys else f"new.{c}").alias(c) for c in rows.columns], change.alias("change"), "old")

@@ -12,8 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forkyard.functions.time import ntz
-from forkyard.operators.latest import latest_per_key
-from forkyard.operators.merge import row_changes
+from forkyard.operators.merge import beside_stored, row_changes
 from forkyard.plans.refresh import TABLES, StoredWarehouse
 from forkyard.plans.staging import delivery_objects, envelope
 from forkyard.sources.feeds import Feeds
@@ -37,6 +36,9 @@ USER_OBJECT = "_id string, login string, name string, update_ts string"
 DELIVERY_OBJECT = ("order_id string, order_ts string, delivery_id string, courier_id string, address string, "
                    "delivery_ts string, rate int, sum decimal(14,2), tip_sum decimal(14,2)")
 
+#: Tables with personal data; for staged objects, their fields and those to erase.
+PERSONAL = {"dim_users": (), "stg_users": (USER_OBJECT, "name", "login"), "stg_deliveries": (DELIVERY_OBJECT, "address")}
+
 
 def without_fields(schema: str, *names: str) -> Column:
     """``object_value`` with some fields set to null and all others as they are."""
@@ -76,7 +78,7 @@ class ForgettingWarehouse(StoredWarehouse):
     def _stage(self, name: str, rows: DataFrame, version: str) -> None:
         """Keep the latest version of each staged object."""
         keys = STAGED[name].keys
-        changes = row_changes(self.store.near(name, rows), latest_per_key(rows, keys, [version]), keys, partial=True)
+        changes = beside_stored(self.store.near(name, rows).select(*keys, version), rows, keys, [version])
         self.store.change(name, changes.where(F.col("old").isNull() | (F.col(version) > F.col(f"old.{version}"))).drop("old"))
 
     def forget(self, feeds: Feeds, keep_from: dt.datetime) -> DataFrame:
@@ -109,31 +111,39 @@ class ForgettingWarehouse(StoredWarehouse):
             self.store.read("forgotten_users"), people, ["user_id"], partial=True).drop("old"))
         known = self.store.read("forgotten_deliveries")
         self.store.change("forgotten_deliveries", deliveries.join(known, "delivery_id", "left_anti").withColumn("change", F.lit("inserted")))
-        for name, rows in self._revealing().items():
-            self.store.change(name, rows.withColumn("change", F.lit("updated")))
-
-    def _revealing(self) -> dict[str, DataFrame]:
-        """Stored rows that show what is to be forgotten, with it erased."""
-        people, deliveries = self.store.read("forgotten_users"), self.store.read("forgotten_deliveries")
-        rows = self.store.read("dim_users")
-        nothing = F.lit(None).cast("string")
-        users = rows.join(people, "user_id").where(
-            "update_ts <= last_seen_ts and (user_name is not null or user_login is not null)")
-        found = {"dim_users": users.withColumns({"user_name": nothing, "user_login": nothing}).select(*rows.columns)}
-        staged = self.store.read("stg_users").join(people.withColumnRenamed("user_id", "object_id"), "object_id")
-        found["stg_users"] = staged.where("update_ts <= last_seen_ts").withColumn("erased", without_fields(USER_OBJECT, "name", "login"))
-        found["stg_deliveries"] = self.store.read("stg_deliveries").join(
-            deliveries.withColumnRenamed("delivery_id", "object_id"), "object_id"
-        ).withColumn("erased", without_fields(DELIVERY_OBJECT, "address"))
-        for name in ("stg_users", "stg_deliveries"):
-            columns = self.store.read(name).columns
-            found[name] = found[name].where("erased != object_value").withColumn("object_value", F.col("erased")).select(*columns)
-        return found
+        for name in PERSONAL:
+            partitions = self.store.partitions_of(name, self._revealing(name))
+            if partitions:
+                rows = self._with_forgotten(name, "left", partitions)
+                self.store.rewrite(name, rows.withColumns(
+                    {column: F.when(F.col("gone"), value).otherwise(F.col(column)) for column, value in self._erased(name).items()}), partitions)
+
+    def _erased(self, name: str) -> dict[str, Column]:
+        """The columns of a table that show personal data, with it erased."""
+        if name == "dim_users":
+            return {column: F.lit(None).cast("string") for column in ("user_name", "user_login")}
+        return {"object_value": without_fields(*PERSONAL[name])}
+
+    def _with_forgotten(self, name: str, how: str, partitions: set[str] | None = None) -> DataFrame:
+        """Stored rows and whether they are ``gone``: of someone forgotten, and not from after they came back."""
+        rows = self.store.read(name, partitions)
+        key = self.store.tables[name].keys[0]
+        if name == "stg_deliveries":
+            forgotten = self.store.read("forgotten_deliveries").select(F.col("delivery_id").alias(key), F.lit(True).alias("gone"))
+            return rows.join(forgotten, key, how)
+        forgotten = self.store.read("forgotten_users").select(F.col("user_id").alias(key), "last_seen_ts")
+        return rows.join(forgotten, key, how).withColumn("gone", F.expr("update_ts <= last_seen_ts"))
+
+    def _revealing(self, name: str) -> DataFrame:
+        """Stored rows that show what is to be forgotten."""
+        erased = self._erased(name)
+        clean = F.struct(*erased).eqNullSafe(F.struct(*[value.alias(column) for column, value in erased.items()]))
+        return self._with_forgotten(name, "inner").where(F.col("gone") & ~clean)
 
     def check_forgotten(self) -> None:
         """Fail if a stored table shows data of forgotten users."""
-        for name, rows in self._revealing().items():
-            if not rows.isEmpty():
+        for name in PERSONAL:
+            if not self._revealing(name).isEmpty():
                 raise RuntimeError(f"{name} holds personal data of forgotten users")
 
 

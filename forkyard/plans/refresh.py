@@ -22,8 +22,9 @@ from forkyard.functions.json import parse_bonus_transactions
 from forkyard.functions.keys import surrogate_key
 from forkyard.functions.time import HISTORY_START, calendar_parts, ntz, to_second
 from forkyard.operators.asof import join_as_of
-from forkyard.operators.latest import first_per_key, latest_per_key
-from forkyard.operators.merge import row_changes, same_keys
+from forkyard.operators.latest import latest_per_key
+from forkyard.operators.merge import beside_stored, row_changes, same_keys
+from forkyard.operators.scd import history as whole_history
 from forkyard.operators.scd import revise_history
 from forkyard.plans.warehouse import FINISHED, Warehouse, sales_with_orders, settlement
 from forkyard.sources.feeds import Feeds
@@ -172,9 +173,9 @@ class StoredWarehouse:
     def _load_users(self, docs: DataFrame) -> None:
         """Type 1: the latest version with a name and a login."""
         complete = docs.where(F.col("name").isNotNull() & F.col("login").isNotNull())
-        latest = latest_per_key(complete.select(F.col("_id").alias("user_id"), F.col("name").alias("user_name"),
-                                                F.col("login").alias("user_login"), "update_ts"), ["user_id"], ["update_ts"])
-        changes = row_changes(self.store.read("dim_users"), latest, ["user_id"], partial=True)
+        rows = complete.select(F.col("_id").alias("user_id"), F.col("name").alias("user_name"),
+                               F.col("login").alias("user_login"), "update_ts")
+        changes = beside_stored(self.store.read("dim_users"), rows, ["user_id"], ["update_ts"])
         newer = changes.where(F.col("old").isNull() | (F.col("update_ts") > F.col("old.update_ts")))
         same = F.struct("user_name", "user_login").eqNullSafe(F.struct("old.user_name", "old.user_login"))
         self.store.change("dim_users", newer.withColumn("change", F.when(same, "same").otherwise(F.col("change"))).drop("old"))
@@ -190,8 +191,8 @@ class StoredWarehouse:
         is_earlier = F.coalesce(F.col("first_order_ts") < F.col("old.first_order_ts"), F.col("old.first_order_ts").isNull())
         self.store.change("first_orders", earlier.where(is_earlier).drop("old"))
 
-        latest = latest_per_key(rows, ["order_key"], ["update_ts"])
-        changes = row_changes(self.store.near("orders", rows), latest, ["order_key"], partial=True)
+        stored = self.store.near("orders", rows).select("order_key", "restaurant_id", "order_items", "update_ts")
+        changes = beside_stored(stored, rows, ["order_key"], ["update_ts"])
         changed = self.store.change("orders", changes.where(
             F.col("old").isNull() | (F.col("update_ts") > F.col("old.update_ts"))))
 
@@ -211,16 +212,22 @@ class StoredWarehouse:
         keys = [key for key in TABLES[history].keys if key != "started"]
         stored = self.store.read(history)
         values = [name for name in stored.columns if name not in (*keys, "started", "ended")]
+        held = self.store.folders.get(observed, {})
+        if held and not self.store.folders.get(history) and all(folders == [self.store.load] for folders in held.values()):
+            # Nothing was observed before this load, and so nothing withdrawn.
+            first = whole_history(new.where("seen_ts is not null"), keys, "seen_ts", values)
+            self.store.change(history, first.withColumnsRenamed({"active_from": "started", "active_to": "ended"}).drop(
+                "version").withColumn("change", F.lit("inserted")))
+            return
         touched = self.store.keep(f"{history}-touched", new.groupBy(*keys).agg(F.min("seen_ts").alias("since")))
         since = touched.agg(F.min("since")).first()[0]
         if since is None:
             return
-        rows = self.store.read(observed)
+        rows, sign = self.store.read(observed), None
         if "sign" in rows.columns:
             # From the month of the earliest change on; what newer versions replaced cancels out.
-            months = {part for part in self.store.folders.get(observed, {}) if part >= f"p{since:%Y-%m}"}
-            rows = self.store.read(observed, months).groupBy(*keys, *values, "seen_ts").agg(F.sum("sign").alias("n")).where("n > 0")
-        self.store.change(history, revise_history(stored, rows, touched, keys, "seen_ts", values))
+            rows, sign = self.store.read(observed, {part for part in held if part >= f"p{since:%Y-%m}"}), "sign"
+        self.store.change(history, revise_history(stored, rows, touched, keys, "seen_ts", values, sign))
 
     def _load_names(self, history: str, observed: str, names: DataFrame) -> None:
         names = self.store.append(observed, names.distinct())
@@ -252,7 +259,7 @@ class StoredWarehouse:
         changed = orders.select(*columns)
         candidates = waiting.join(changed.select("order_key"), "order_key", "left_anti").unionByName(changed)
         candidates = self.store.keep("candidates", candidates)
-        held = self.store.near("dim_orders", candidates)
+        held = self.store.near("dim_orders", changed)  # no order waits once it is held
         status = candidates.select("order_key", F.col("order_status").alias("new_status"))
         updated = held.join(status, "order_key").where(~F.col("new_status").eqNullSafe(F.col("order_status")))
         updated = updated.withColumn("order_status", F.col("new_status")).drop("new_status").withColumn("change", F.lit("updated"))
@@ -289,10 +296,10 @@ class StoredWarehouse:
                 "delivery_ts", "rate", "tip_sum", "fetched_at")
             ordered = ordered.unionByName(rows.select("order_key"))
             known = self.store.near("dim_deliveries", rows).select("delivery_key").unionByName(waiting.select("delivery_key"))
-            first = first_per_key(rows, ["delivery_key"], ["fetched_at"])
-            first = first.join(known, same_keys(first, known, ["delivery_key"]), "left_anti")
+            known = known.withColumn("known", F.lit(True))
+            first = beside_stored(known, rows, ["delivery_key"], ["fetched_at"], F.min).where("change = 'inserted'")
             candidates = candidates.unionByName(first.withColumns(
-                {"held": F.lit(False), "waited": F.lit(False), "courier_name": F.lit(None).cast("string")}).drop("fetched_at"))
+                {"held": F.lit(False), "waited": F.lit(False), "courier_name": F.lit(None).cast("string")}).drop("fetched_at", "change", "old"))
         couriers = self.dim_couriers().select(
             F.col("courier_id").alias("c_id"), F.col("courier_name").alias("c_name"), F.col("active_from").alias("c_from"),
             F.col("active_to").alias("c_to"))
@@ -340,9 +347,9 @@ class StoredWarehouse:
         sold = self.store.near("fct_product_sales", restated).join(restated.select("order_key"), "order_key", "left_semi")
         days = self.store.keep("days", sales.select("restaurant_id", day).unionByName(sold.select("restaurant_id", day)).distinct())
         facts = self.store.near("fct_product_sales", days.select(F.col("settlement_date").alias("order_ts")))
-        facts = facts.withColumn("settlement_date", F.to_date("order_ts"))
-        facts = self.store.keep("settled_sales", facts.join(days, same_keys(facts, days, DAY), "left_semi"))
-        lines = sales_with_orders(facts.drop("order_ts", "settlement_date"), self.store.near("dim_orders", facts))
+        facts = facts.select("order_key", "restaurant_id", "total_sum", "bonus_payment", "bonus_grant", day)
+        facts = self.store.keep("settled_sales", facts.join(days, same_keys(facts, days, DAY), "left_semi").drop("settlement_date"))
+        lines = sales_with_orders(facts, self.store.near("dim_orders", facts))
         before = self.store.near("settlement_report", days)
         before = before.join(days, same_keys(before, days, DAY), "left_semi")
         self.store.change("settlement_report", row_changes(before, settlement(lines), DAY).drop("old"))

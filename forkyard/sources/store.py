@@ -121,9 +121,12 @@ class TableStore:
         return no_rows(self.spark, rows.schema) if kept.isEmpty() else kept
 
     def _write(self, name: str, rows: DataFrame, folder: str) -> set[str]:
-        """Write rows by partition into a folder of a table; returns the partitions that have some."""
+        """Write rows by partition into a folder of a table; returns the partitions that have some.
+
+        Each task writes what it has of a partition, so rows are not dealt out once more for their files.
+        """
         path = f"{self.root}/tables/{name}/{folder}"
-        rows.withColumn("part", self._partition(name)).hint("rebalance", "part").write.partitionBy("part").parquet(path)
+        rows.withColumn("part", self._partition(name)).write.partitionBy("part").parquet(path)
         files = self.spark.read.schema(self.tables[name].columns).parquet(path).inputFiles()
         return {re.search(r"/part=([^/]+)/", file).group(1) for file in files}
 
@@ -150,6 +153,11 @@ class TableStore:
             parts = self._write(name, rows.select(*self.tables[name].typed()), self.load)
             self._use(name, self.load, parts, set(self.folders.get(name, {})))
 
+    def rewrite(self, name: str, rows: DataFrame, partitions: set[str]) -> None:
+        """Put ``rows`` in the place of all rows of some partitions of a table, which they must belong to."""
+        folder = f"{self.load}-rewritten"
+        self._use(name, folder, self._write(name, rows.select(*self.tables[name].typed()), folder), partitions)
+
     def change(self, name: str, changes: DataFrame) -> DataFrame:
         """Apply rows with a ``change``: inserted (the table holds no row of that key), updated (in place of
         the row of that key), same (likewise, but not counted) or removed.

@@ -1,14 +1,18 @@
 """The stored warehouse: carried on from new rows, it equals one built from all of them."""
 
+import contextlib
 import datetime as dt
+import io
 import os
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from forkyard.functions.time import ntz
-from forkyard.operators.scd import history, revise_history
+from forkyard.operators.merge import beside_stored
+from forkyard.operators.scd import change_points, history, revise_history
 from forkyard.plans.refresh import CURSORS, StoredWarehouse
 from forkyard.plans.warehouse import Warehouse
 from forkyard.sources.feeds import Feeds
@@ -133,6 +137,39 @@ def test_new_rows_join_a_partition_without_rewriting_it(spark):
     assert sorted(tuple(r) for r in store.read("t").collect()) == sorted([("a1", 2), *((f"a{n}", 1) for n in range(2, 4 + MOST_FOLDERS))])
 
 
+def test_changes_beside_stored_rows_deal_out_each_table_once(spark):
+    columns = "key string, ts int, name string"
+    stored = spark.createDataFrame([("a", 1, "x"), (None, 1, "x"), ("b", 5, "x")], columns)
+    rows = spark.createDataFrame([("a", 2, "y"), ("a", 3, None), (None, 2, "z"), ("c", 1, "n"), ("c", 1, "m")], columns)
+    latest = beside_stored(stored, rows, ["key"], ["ts"])
+    assert {(r.key, r.ts, r.name, r.change, r.old and r.old.name) for r in latest.collect()} == {
+        ("a", 3, None, "updated", "x"), (None, 2, "z", "updated", "x"), ("c", 1, "n", "inserted", None)}
+    first = beside_stored(stored, rows, ["key"], ["ts"], F.min)
+    assert {(r.key, r.ts, r.name) for r in first.collect()} == {("a", 2, "y"), (None, 2, "z"), ("c", 1, "m")}
+    with io.StringIO() as plan, contextlib.redirect_stdout(plan):
+        beside_stored(stored, rows, ["key"], ["ts"]).explain()
+        assert plan.getvalue().count("Exchange hashpartitioning") == 1 and "Join" not in plan.getvalue()
+
+
+def test_rows_are_not_dealt_out_again_for_their_files(spark):
+    store = TableStore(spark, new_work_folder(spark, "test-store-direct"), {"t": StoredTable("id string, n int", ("id",), "substring(id, 1, 1)")})
+    rows = spark.createDataFrame([(f"{'ab'[n % 2]}{n}", n, "inserted") for n in range(8)], "id string, n int, change string").repartition(2, "n")
+    store.change("t", rows)
+    # Each task wrote its own rows of both partitions.
+    tasks = rows.select(F.spark_partition_id()).distinct().count()
+    assert len({re.search("part-([0-9]+)", file).group(1) for file in store.read("t").inputFiles()}) == tasks == 2
+    store.rewrite("t", store.read("t", {"pa"}).where("n > 0"), {"pa"})
+    assert sorted(r.n for r in store.read("t").collect()) == [1, 2, 3, 4, 5, 6, 7]
+
+
+def test_withdrawn_observations_start_no_version(spark):
+    start = dt.datetime(2024, 1, 1)
+    seen = [("k", start, "A", 1), ("k", start + dt.timedelta(hours=1), "B", 1), ("k", start + dt.timedelta(hours=1), "B", -1),
+            ("k", start + dt.timedelta(hours=2), "A", 1), (None, start, "C", 1)]
+    rows = spark.createDataFrame(seen, "key string, ts timestamp_ntz, name string, sign int")
+    assert {tuple(r) for r in change_points(rows, ["key"], "ts", ["name"], "sign").collect()} == {("k", start, "A"), (None, start, "C")}
+
+
 def test_waiting_deliveries_are_only_written_when_they_change(spark):
     orders = [("o1", "2024-03-01 12:00:00", "CLOSED", "r1", [("p1", "100.00", 1)], "2024-03-01 13:00:00")]
     deliveries = [("d1", "o1", "c1", "2024-03-01 12:30:00", 5, "3.50", "2024-03-02 00:00:00")]
